@@ -6,11 +6,16 @@ Every function takes ``(spark, root)`` where ``root`` holds the raw tables
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeform.operators import devices, exams, loans, quality, transit, weather
+from lakeform.functions.columns import lenient_integer
+from lakeform.operators import conformance, devices, exams, loans, quality, transit, warehouse, weather
+from lakeform.operators import files as files_ops
 from lakeform.plans.catalog import contract_for
-from lakeform.sources.raw import conformed, read_raw
+from lakeform.sources.raw import DEFAULT_RUN_DATE, KEY_COLUMNS, RAW_TABLE, conformed, read_raw
 
 
 def _loans(spark, root):
@@ -208,3 +213,80 @@ def distinct_devices_per_station_hour_approx(spark: SparkSession, root: str) ->
 def station_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Moves of devices between stations as a weighted directed graph."""
     return devices.station_transition_counts(_pings(spark, root))
+
+
+def _winners(spark: SparkSession, root: str) -> DataFrame:
+    """(target, object_key) of every replaced table: at most one row per replace target."""
+    return files_ops.files_snapshot_winner(read_raw(spark, root, "landing_listing")).select("target", "object_key")
+
+
+def loaded_fact(spark: SparkSession, root: str, target: str = "FAT_FIES") -> DataFrame:
+    """The fact table as the warehouse holds it: the winning file, conformed."""
+    key = _winners(spark, root).where(F.col("target") == target).select(F.col("object_key").alias("source_key"))
+    return conformed(spark, root, target).join(F.broadcast(key), "source_key").drop("source_key", "line_no")
+
+
+def loaded_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """All loaded dimensions in one scan, as (table_name, id, label).
+
+    Every dimension has the same shape (id to bigint, label untouched), so the
+    winning files are conformed together. The winners table has at most one
+    row per replaced target, a proven bound, so it is broadcast.
+    """
+    win = _winners(spark, root).where(F.col("target").startswith("DM_"))
+    raw = read_raw(spark, root, "dimension_files")
+    rows = raw.join(F.broadcast(win), raw.source_key == win.object_key)
+    return rows.select(
+        F.col("target").alias("table_name"),
+        lenient_integer(F.col("id_text"), "bigint").alias("id"),
+        F.col("label_text").alias("label"),
+    )
+
+
+def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded loan-fact key values missing from their loaded dimension."""
+    return warehouse.fact_orphan_keys(loaded_fact(spark, root), loaded_dimensions(spark, root))
+
+
+def dimension_key_issues(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated ids in each loaded dimension."""
+    return warehouse.dimension_key_issues(loaded_dimensions(spark, root))
+
+
+def fact_loans_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded loan fact with readable dimension labels."""
+    return warehouse.fact_loans_enriched(loaded_fact(spark, root), loaded_dimensions(spark, root))
+
+
+# Targets whose numeric casts are audited.
+AUDITED = ["FIES", "PROUNI", "IDD", "ENEM_MICRODADOS", "ROUTES_SPTRANS", "FAT_FIES", "FAT_IDD"]
+
+
+def conform_reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per target and numeric column: rows, raw NULLs, raw blanks and values the casts rejected."""
+    parts = [
+        conformance.reject_counts(read_raw(spark, root, RAW_TABLE[t]), contract_for(t), DEFAULT_RUN_DATE,
+                                  keep=KEY_COLUMNS)
+        for t in AUDITED
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def quarantine_bad_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Student-loan rows with numeric fields that did not parse, and which fields failed."""
+    _, bad = conformance.quarantine(read_raw(spark, root, "loan_applications"), contract_for("FIES"), DEFAULT_RUN_DATE)
+    return bad.select("source_key", "line_no", "failed")
+
+
+LOAN_KEY = ["ANO_PROCESSO_SELETIVO", "SEMESTRE_PROCESSO_SELETIVO", "ID_DO_ESTUDANTE"]
+
+
+def upsert_student_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Current state per selection year, semester and student: the latest arrival wins."""
+    lst = read_raw(spark, root, "landing_listing")
+    arrivals = files_ops.first_listings(lst).select(
+        F.col("object_key").alias("source_key"), F.col("first_listed_at").alias("arrival")
+    )
+    rows = conformed(spark, root, "FIES").join(arrivals, "source_key", "left")
+    state = conformance.merge_latest(None, rows, LOAN_KEY, ["arrival", "source_key", "line_no"])
+    return state.select(*LOAN_KEY, "source_key", "line_no", "versions")
