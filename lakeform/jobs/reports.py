@@ -290,3 +290,8 @@ def upsert_student_loans(spark: SparkSession, root: str) -> DataFrame:
     rows = conformed(spark, root, "FIES").join(arrivals, "source_key", "left")
     state = conformance.merge_latest(None, rows, LOAN_KEY, ["arrival", "source_key", "line_no"])
     return state.select(*LOAN_KEY, "source_key", "line_no", "versions")
+
+
+def station_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Stations ranked by PageRank over device transitions."""
+    return devices.station_pagerank(_pings(spark, root))

@@ -34,12 +34,13 @@ def routes_latest_catalog(routes: DataFrame, listing: DataFrame) -> DataFrame:
     rows = snapshot_rows(routes, listing)
     latest = F.max(F.struct("snapshot_time", "source_key", *ATTRIBUTES)).alias("s")
     per_route = rows.groupBy("ID_ROTA").agg(latest)
-    newest = rows.agg(F.max("snapshot_time").alias("newest"))
-    return per_route.crossJoin(newest).select(
+    # Time of the newest snapshot: a single scalar.
+    newest = rows.agg(F.max("snapshot_time")).first()[0]
+    return per_route.select(
         "ID_ROTA",
         *[F.col(f"s.{a}").alias(a) for a in ATTRIBUTES],
         F.col("s.source_key").alias("snapshot_key"),
-        (F.col("s.snapshot_time") == F.col("newest")).alias("active"),
+        (F.col("s.snapshot_time") == F.lit(newest)).alias("active"),
     )
 
 
