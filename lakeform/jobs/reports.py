@@ -295,3 +295,17 @@ def upsert_student_loans(spark: SparkSession, root: str) -> DataFrame:
 def station_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Stations ranked by PageRank over device transitions."""
     return devices.station_pagerank(_pings(spark, root))
+
+
+def loan_contract_model(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic-regression scores of a contracted loan for every application, with its split."""
+    from lakeform.operators import models
+
+    return models.loan_contract_model(_loans(spark, root))
+
+
+def ping_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means clusters of valid ping positions: centre, pings and devices."""
+    from lakeform.operators import models
+
+    return models.ping_location_clusters(devices.parsed(_pings(spark, root)))

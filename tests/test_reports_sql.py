@@ -88,3 +88,24 @@ def test_distinct_estimate_within_bound(spark, data_dir):
                 exact[r[0]].add(r[1])
     for k, s in exact.items():
         assert abs(est[k] - len(s)) <= 0.1 * len(s)
+
+
+def test_contract_model_scores_every_row(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = reports.loan_contract_model(spark, root).collect()
+    n = reports._loans(spark, root).count()
+    assert len(out) == n
+    assert len({(r.source_key, r.line_no) for r in out}) == n
+    assert all(0.0 <= r.p_contracted <= 1.0 for r in out)
+    test = [r for r in out if r.split == "test"]
+    assert test
+    base = max(sum(r.label for r in test), len(test) - sum(r.label for r in test)) / len(test)
+    accuracy = sum(r.label == r.prediction for r in test) / len(test)
+    assert accuracy >= base - 0.1
+
+
+def test_location_clusters_cover_valid_pings(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = reports.ping_location_clusters(spark, root).collect()
+    valid = reports.devices.parsed(reports._pings(spark, root)).where("lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0").count()
+    assert sum(r.pings for r in out) == valid
