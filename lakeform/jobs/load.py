@@ -127,11 +127,9 @@ def load_append(
     cached = report.frame.persist(StorageLevel.MEMORY_AND_DISK)
     report.frame = cached
     count_rows(report)
+    finished = ledger.done_sinks(spark, list(report.loaded)) if ledger is not None else set()
     for sink in ("lake", "table"):
-        pending = list(report.loaded)
-        if ledger is not None:
-            done = {r[0] for r in ledger.done(spark, sink).collect()}
-            pending = [k for k in pending if k not in done]
+        pending = [k for k in report.loaded if (k, sink) not in finished]
         if pending:
             part = cached.where(F.col(SOURCE_KEY).isin(pending))
             if sink == "lake":

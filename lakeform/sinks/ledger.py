@@ -10,10 +10,14 @@ repeats that one write (at-least-once appends; replaces are idempotent).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeform.sinks.fs import exists
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType(), False),
     T.StructField("target", T.StringType(), True),
@@ -33,21 +37,31 @@ class Ledger:
         self.path = path.rstrip("/")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except Exception:
+        if not exists(spark, self.path):
             return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def record(self, entries: DataFrame) -> None:
-        """Append ledger rows (columns as in ``LEDGER_SCHEMA``)."""
+        """Append ledger rows (columns as in ``LEDGER_SCHEMA``).
+
+        Each record goes to its own sub-folder, so loads of different targets
+        can record concurrently without sharing a job's temporary folder.
+        """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA.fields]
-        entries.select(*cols).coalesce(1).write.mode("append").parquet(self.path)
+        entries.select(*cols).coalesce(1).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def record_rows(self, spark: SparkSession, rows: list[tuple]) -> None:
         """Append ledger rows given as tuples (a few per file, built on the driver)."""
         if rows:
             self.record(spark.createDataFrame(rows, LEDGER_SCHEMA))
 
+    def done_sinks(self, spark: SparkSession, keys: list[str]) -> set[tuple[str, str]]:
+        """(key, sink) pairs already finished among ``keys``: one filtered read."""
+        if not keys:
+            return set()
+        led = self.read(spark).where(F.col("status").isin("loaded", "skipped") & F.col("object_key").isin(keys))
+        return {(r.object_key, r.sink) for r in led.select("object_key", "sink").distinct().collect()}
+
     def done(self, spark: SparkSession, sink: str | None = None) -> DataFrame:
         """Keys finished (loaded or skipped) for ``sink``, or for every sink they need."""
         led = self.read(spark).where(F.col("status").isin("loaded", "skipped"))
