@@ -215,29 +215,36 @@ def station_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return devices.station_transition_counts(_pings(spark, root))
 
 
-def _winners(spark: SparkSession, root: str) -> DataFrame:
-    """(target, object_key) of every replaced table: at most one row per replace target."""
-    return files_ops.files_snapshot_winner(read_raw(spark, root, "landing_listing")).select("target", "object_key")
+def _winners(spark: SparkSession, root: str) -> dict[str, str]:
+    """Winning key of every replaced table: at most one row per replace target, so collected."""
+    lst = read_raw(spark, root, "landing_listing")
+    return {r.target: r.object_key for r in files_ops.files_snapshot_winner(lst).collect()}
 
 
 def loaded_fact(spark: SparkSession, root: str, target: str = "FAT_FIES") -> DataFrame:
-    """The fact table as the warehouse holds it: the winning file, conformed."""
-    key = _winners(spark, root).where(F.col("target") == target).select(F.col("object_key").alias("source_key"))
-    return conformed(spark, root, target).join(F.broadcast(key), "source_key").drop("source_key", "line_no")
+    """The fact table as the warehouse holds it: the winning file, conformed.
+
+    The winning key is a literal filter, pushed down to the Parquet scan.
+    """
+    key = _winners(spark, root).get(target)
+    rows = conformed(spark, root, target).where(F.col("source_key") == F.lit(key))
+    return rows.drop("source_key", "line_no")
 
 
 def loaded_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """All loaded dimensions in one scan, as (table_name, id, label).
 
     Every dimension has the same shape (id to bigint, label untouched), so the
-    winning files are conformed together. The winners table has at most one
-    row per replaced target, a proven bound, so it is broadcast.
+    winning files are read together, selected by a pushed-down key filter.
     """
-    win = _winners(spark, root).where(F.col("target").startswith("DM_"))
-    raw = read_raw(spark, root, "dimension_files")
-    rows = raw.join(F.broadcast(win), raw.source_key == win.object_key)
-    return rows.select(
-        F.col("target").alias("table_name"),
+    win = {t: k for t, k in _winners(spark, root).items() if t.startswith("DM_")}
+    raw = read_raw(spark, root, "dimension_files").where(F.col("source_key").isin(list(win.values())))
+    table = None
+    for t, k in sorted(win.items()):
+        cond = F.col("source_key") == F.lit(k)
+        table = F.when(cond, F.lit(t)) if table is None else table.when(cond, F.lit(t))
+    return raw.select(
+        table.alias("table_name"),
         lenient_integer(F.col("id_text"), "bigint").alias("id"),
         F.col("label_text").alias("label"),
     )

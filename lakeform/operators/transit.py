@@ -23,6 +23,7 @@ def snapshot_rows(routes: DataFrame, listing: DataFrame) -> DataFrame:
     best = F.max(F.struct("line_no", *ATTRIBUTES)).alias("r")
     rows = (
         routes.where(F.col("ID_ROTA").isNotNull())
+        .repartition("ID_ROTA")
         .groupBy("source_key", "ID_ROTA")
         .agg(best)
         .select("source_key", "ID_ROTA", *[F.col(f"r.{a}").alias(a) for a in ATTRIBUTES])

@@ -34,7 +34,9 @@ def readings(weather: DataFrame) -> DataFrame:
 
 def hourly(weather: DataFrame) -> DataFrame:
     """One reading per station, day and hour (greatest line number), with the row count."""
-    r = readings(weather)
+    # Partitioning by station once serves the per-hour reduction and every
+    # per-station or per-station-month step after it without another shuffle.
+    r = readings(weather).repartition("station")
     best = F.max(F.struct("line_no", *MEASURES)).alias("r")
     g = r.groupBy("station", "day", "hour").agg(best, F.count("*").alias("rows"))
     return g.select(
