@@ -34,9 +34,7 @@ def readings(weather: DataFrame) -> DataFrame:
 
 def hourly(weather: DataFrame) -> DataFrame:
     """One reading per station, day and hour (greatest line number), with the row count."""
-    # Partitioning by station once serves the per-hour reduction and every
-    # per-station or per-station-month step after it without another shuffle.
-    r = readings(weather).repartition("station")
+    r = readings(weather)
     best = F.max(F.struct("line_no", *MEASURES)).alias("r")
     g = r.groupBy("station", "day", "hour").agg(best, F.count("*").alias("rows"))
     return g.select(
@@ -84,15 +82,25 @@ def weather_missing_hours(weather: DataFrame) -> DataFrame:
 
 
 def weather_rolling_precip_24h(weather: DataFrame) -> DataFrame:
-    h = hourly(weather).withColumn("hour_ts", _hour_ts())
-    secs = F.col("hour_ts").cast("long")
-    w = Window.partitionBy("station").orderBy(secs).rangeBetween(-23 * 3600, 0)
-    return h.select(
-        "station", "hour_ts",
+    """Rolling 24-hour rain per station at each reported hour.
+
+    Windows run per (station, day): each day's rows are joined by a copy of
+    the previous day's rows as context (the 24 hours ending at any hour of a
+    day lie within that day and the one before), so a station with years of
+    readings never becomes one task.
+    """
+    h = hourly(weather).withColumn("hour_ts", _hour_ts()).select("station", "day", "hour_ts", "PRECIPTACAO_TOTAL")
+    own = h.withColumn("frame_day", F.col("day")).withColumn("own", F.lit(True))
+    context = h.withColumn("frame_day", F.date_add(F.col("day"), 1)).withColumn("own", F.lit(False))
+    secs = F.unix_seconds(F.col("hour_ts"))
+    w = Window.partitionBy("station", "frame_day").orderBy(secs).rangeBetween(-23 * 3600, 0)
+    framed = own.unionByName(context).select(
+        "station", "hour_ts", "own",
         F.col("PRECIPTACAO_TOTAL").alias("rain_mm"),
         F.sum("PRECIPTACAO_TOTAL").over(w).alias("rain_24h"),
         F.count("PRECIPTACAO_TOTAL").over(w).cast("int").alias("hours_in_window"),
     )
+    return framed.where(F.col("own")).drop("own")
 
 
 def weather_temperature_anomalies(weather: DataFrame, z_limit: float = 3.0) -> DataFrame:
