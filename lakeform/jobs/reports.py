@@ -316,3 +316,8 @@ def ping_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     from lakeform.operators import models
 
     return models.ping_location_clusters(devices.parsed(_pings(spark, root)))
+
+
+def irt_item_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated discrimination and difficulty of every exam item, next to the bank's parameters."""
+    return exams.irt_item_calibration(_exams(spark, root), conformed(spark, root, "ENEM_ITENS_PROVA"))

@@ -37,29 +37,32 @@ def reject_counts(raw: DataFrame, contract: Contract, run_date: date,
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Per numeric output column: rows, raw NULLs, raw blanks and rejected values.
 
-    One aggregation over the table computes all columns' counters at once.
+    Numeric columns are unpivoted into (column, raw text, output is NULL)
+    rows that feed one narrow partial aggregation, which stays inside
+    whole-stage code generation however wide the contract is.
     """
     out, pairs = with_raw(raw, contract, run_date, keep)
-    aggs = [F.count("*").alias("rows")]
-    for name, rc in pairs:
-        r, o = F.col(rc), F.col(name)
-        aggs += [
-            F.count(F.when(r.isNull(), 1)).alias(f"{name}__null"),
-            F.count(F.when(r.isNotNull() & is_blank(r), 1)).alias(f"{name}__blank"),
-            F.count(F.when(rejected(r, o), 1)).alias(f"{name}__rejected"),
-        ]
-    totals = out.agg(*aggs)
-    entries = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(f"{name}__null").alias("raw_null"),
-            F.col(f"{name}__blank").alias("raw_blank"),
-            F.col(f"{name}__rejected").alias("rejected"),
-        )
-        for name, _ in pairs
+    cells = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(rc).alias("raw"), F.col(name).isNull().alias("out_null"))
+        for name, rc in pairs
     ])
-    return totals.select(F.lit(contract.target).alias("target"), "rows", F.inline(entries)).select(
-        "target", "column_name", "rows", "raw_null", "raw_blank", "rejected"
+    r = F.col("raw")
+    counts = (
+        out.select(F.inline(cells))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count(F.when(r.isNull(), 1)).alias("raw_null"),
+            F.count(F.when(r.isNotNull() & is_blank(r), 1)).alias("raw_blank"),
+            F.count(F.when(r.isNotNull() & ~is_blank(r) & F.col("out_null"), 1)).alias("rejected"),
+        )
+    )
+    # Every numeric column appears, with zero counts for an empty table.
+    names = raw.sparkSession.createDataFrame([(name,) for name, _ in pairs], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        F.lit(contract.target).alias("target"),
+        "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["rows", "raw_null", "raw_blank", "rejected"]],
     )
 
 

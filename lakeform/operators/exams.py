@@ -221,3 +221,68 @@ def item_difficulty(exams: DataFrame, items: DataFrame) -> DataFrame:
         "item",
         F.coalesce("abandoned", F.lit(False)).alias("abandoned"),
     )
+
+
+def irt_item_calibration(exams: DataFrame, items: DataFrame) -> DataFrame:
+    """Item parameters estimated from every candidate's answers, next to the item bank's.
+
+    Per item (area, booklet, position, language) the responses give the share
+    correct p and the point-biserial correlation r between answering it
+    correctly and the candidate's number correct in that area. They convert
+    to two-parameter normal-ogive estimates by the classical relations
+    a = r / sqrt(1 - r^2) and b = -z(p) / r, with z(p) the standard normal
+    quantile (approximated as logit(p) / 1.702). Everything is a sum over
+    responses, so the per-item state is a handful of numbers aggregated
+    map-side.
+    """
+    resp = by_area(exams, F.col("COD_LINGUAGEM_PROVA").alias("lang")).where(
+        F.col("answers").isNotNull() & F.col("answer_key").isNotNull() & F.col("booklet").isNotNull()
+    )
+    resp = resp.withColumn("total", matches(F.col("answers"), F.col("answer_key")).cast("double"))
+    n = F.least(F.length("answers"), F.length("answer_key"))
+    pos = resp.select(
+        "area", F.col("booklet").cast("bigint").alias("booklet"), "lang", "answers", "answer_key", "total",
+        F.explode(F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))).alias("position"),
+    )
+    language = F.when((F.col("area") == "LC") & (F.col("position") <= FOREIGN_LANGUAGE_POSITIONS), F.col("lang"))
+    x = (F.substring("answers", F.col("position"), 1) == F.substring("answer_key", F.col("position"), 1)).cast("double")
+    sums = pos.groupBy("area", "booklet", "position", language.alias("language")).agg(
+        F.count("*").alias("responses"),
+        F.sum(x).alias("sx"),
+        F.sum("total").alias("st"),
+        F.sum(F.col("total") * F.col("total")).alias("stt"),
+        F.sum(x * F.col("total")).alias("sxt"),
+    )
+    cnt, sx, st, stt, sxt = (F.col(c) for c in ["responses", "sx", "st", "stt", "sxt"])
+    p = sx / cnt
+    var_t = stt / cnt - (st / cnt) * (st / cnt)
+    cov = sxt / cnt - p * (st / cnt)
+    r = F.when((var_t > 0) & (p > 0) & (p < 1), cov / F.sqrt(var_t * p * (1 - p)))
+    z = F.log(p / (1 - p)) / 1.702
+    est = sums.select(
+        "area", "booklet", "position", "language", "responses", p.alias("p_correct"), r.alias("point_biserial"),
+        F.when(F.abs(r) < 1, r / F.sqrt(1 - r * r)).alias("a_est"),
+        F.when((r > 0) & (p > 0) & (p < 1), -z / r).alias("b_est"),
+    )
+    bank = items.select(
+        trimmed(F.col("SG_AREA")).alias("i_area"),
+        lenient_integer(F.col("COD_PROVA"), "bigint").alias("i_booklet"),
+        lenient_integer(F.col("COD_POSICAO"), "int").alias("i_position"),
+        trimmed(F.col("COD_TIPO_LINGUA")).alias("i_language"),
+        F.struct(
+            lenient_integer(F.col("COD_ITEM"), "bigint").alias("item"),
+            lenient_double(F.col("NUM_PARAMETRO_A")).alias("bank_a"),
+            lenient_double(F.col("NUM_PARAMETRO_B")).alias("bank_b"),
+            lenient_double(F.col("NUM_PARAMETRO_C")).alias("bank_c"),
+        ).alias("b"),
+    ).groupBy("i_area", "i_booklet", "i_position", "i_language").agg(F.min("b").alias("b"))
+    cond = (
+        (est.area == bank.i_area)
+        & (est.booklet == bank.i_booklet)
+        & (est.position == bank.i_position)
+        & est.language.eqNullSafe(bank.i_language)
+    )
+    return est.join(bank, cond, "left").select(
+        "area", "booklet", "position", "language", "b.item", "responses", "p_correct", "point_biserial",
+        "a_est", "b_est", "b.bank_a", "b.bank_b", "b.bank_c",
+    )

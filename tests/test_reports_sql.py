@@ -109,3 +109,31 @@ def test_location_clusters_cover_valid_pings(spark, data_dir):
     out = reports.ping_location_clusters(spark, root).collect()
     valid = reports.devices.parsed(reports._pings(spark, root)).where("lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0").count()
     assert sum(r.pings for r in out) == valid
+
+
+def test_irt_estimates_match_direct_computation(spark, data_dir):
+    import numpy as np
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = {(r.area, r.booklet, r.position, r.language): r for r in reports.irt_item_calibration(spark, root).collect()}
+    from lakeform.operators.exams import AREAS
+
+    rows = reports._exams(spark, root).collect()
+    per_item = {}
+    for row in rows:
+        for area, (_, b, _, a, k) in AREAS.items():
+            ans, key, booklet = row[a], row[k], row[b]
+            if ans is None or key is None or booklet is None:
+                continue
+            n = min(len(ans), len(key))
+            total = sum(ans[i] == key[i] for i in range(n))
+            for i in range(n):
+                lang = row["COD_LINGUAGEM_PROVA"] if area == "LC" and i < 5 else None
+                per_item.setdefault((area, booklet, i + 1, lang), []).append((float(ans[i] == key[i]), float(total)))
+    assert set(per_item) == set(out)
+    for item, pairs in per_item.items():
+        x, t = np.array(pairs).T
+        r = out[item]
+        assert math.isclose(r.p_correct, x.mean(), rel_tol=1e-9)
+        if 0 < x.mean() < 1 and t.var() > 0:
+            assert math.isclose(r.point_biserial, np.corrcoef(x, t)[0, 1], rel_tol=1e-6, abs_tol=1e-9)
