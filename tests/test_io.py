@@ -3,7 +3,6 @@
 import os
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from lakeform.jobs.load import load_append, load_replace
 from lakeform.plans.catalog import contract_for

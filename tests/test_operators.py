@@ -4,7 +4,6 @@ import math
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from lakeform.operators.conformance import merge_latest
 from lakeform.operators.devices import (
