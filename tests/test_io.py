@@ -75,3 +75,13 @@ def test_replace_keeps_old_table_when_read_fails(spark, scratch):
     assert sorted(tables.read(spark, "DM_TURNO").collect(), key=str) == before
     assert [r.turno for r in before if r.id_turno == 1] and any(r.id_turno is None for r in before)
     assert "Matutino " in [r.turno for r in before]
+
+
+def test_landing_listing_keys_are_relative(spark, scratch):
+    from lakeform.sources.landing import list_landing
+
+    land = f"{scratch}/landing"
+    write(f"{land}/fies/2021/a b[1].csv", "x\n1\n")
+    write(f"{land}/readme.txt", "hello\n")
+    got = {r.object_key: r.size_bytes for r in list_landing(spark, land).collect()}
+    assert got == {"fies/2021/a b[1].csv": 4, "readme.txt": 6}
