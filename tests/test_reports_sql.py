@@ -137,3 +137,40 @@ def test_irt_estimates_match_direct_computation(spark, data_dir):
         assert math.isclose(r.p_correct, x.mean(), rel_tol=1e-9)
         if 0 < x.mean() < 1 and t.var() > 0:
             assert math.isclose(r.point_biserial, np.corrcoef(x, t)[0, 1], rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_exam_deciles_within_rank_bounds(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    from lakeform.operators.exams import AREAS, score
+
+    got = reports.exam_score_quantiles_approx(spark, root).collect()
+    exams = reports._exams(spark, root)
+    values = {}
+    for area, (_, _, s, _, _) in AREAS.items():
+        values[area] = sorted(r[0] for r in exams.select(score(s)).collect() if r[0] is not None)
+    assert len(got) == 4 * 9
+    for area in AREAS:
+        rows = sorted((r for r in got if r.area == area), key=lambda r: r.q)
+        vals = values[area]
+        assert all(r.n == len(vals) for r in rows)
+        assert [r.score for r in rows] == sorted(r.score for r in rows)
+        for r in rows:
+            assert r.score in vals
+            at_or_below = sum(1 for x in vals if x <= r.score)
+            assert math.floor((r.q - 0.01) * len(vals)) <= at_or_below <= math.ceil((r.q + 0.01) * len(vals)) + vals.count(r.score)
+
+
+def test_station_hour_devices_within_bound(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    from lakeform.operators.devices import parsed
+    from pyspark.sql import functions as F
+
+    est = {(r.station, r.hour_start): (r.pings, r.devices) for r in reports.distinct_devices_per_station_hour_approx(spark, root).collect()}
+    p = parsed(reports._pings(spark, root)).where(F.col("station").isNotNull())
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("time")) / 3600) * 3600)
+    exact = {(r.station, r.h): (r.pings, r.devices) for r in p.groupBy("station", hour.alias("h")).agg(
+        F.count("*").alias("pings"), F.count_distinct("person_id").alias("devices")).collect()}
+    assert set(est) == set(exact)
+    for k, (pings, devices) in exact.items():
+        assert est[k][0] == pings
+        assert est[k][1] >= 1 and abs(est[k][1] - devices) <= 0.15 * devices
