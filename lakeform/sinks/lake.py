@@ -16,7 +16,10 @@ def write_lake(df: DataFrame, path: str, contract: Contract, single_file: bool =
     whitespace trimming is kept, so padded text loses its outer blanks in the
     lake.
     """
+    from lakeform.sources.lake import live_dir
+
     out = df.repartition(1) if single_file else df
+    path = live_dir(df.sparkSession, path)
     (
         out.write.mode("append")
         .option("header", False)

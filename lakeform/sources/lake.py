@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeform.plans.contract import Contract, contract_schema
+from lakeform.sinks.fs import read_small_text
 
 
 def lake_path(root: str, run_date: date, contract: Contract) -> str:
@@ -16,6 +17,20 @@ def lake_path(root: str, run_date: date, contract: Contract) -> str:
     return f"{root.rstrip('/')}/{run_date.strftime('%d_%m_%Y')}/{contract.lake_folder}"
 
 
+POINTER = "_CURRENT"
+
+
+def live_dir(spark: SparkSession, folder: str) -> str:
+    """Folder holding a lake folder's live files.
+
+    Until a compaction swaps in a generation, that is the folder itself;
+    afterwards its ``_CURRENT`` pointer names a hidden generation folder.
+    Hidden names ('_' prefix) keep generations out of plain folder listings.
+    """
+    text = read_small_text(spark, f"{folder.rstrip('/')}/{POINTER}")
+    return f"{folder.rstrip('/')}/{text.strip()}" if text else folder
+
+
 def read_lake(spark: SparkSession, root: str, run_date: date, contract: Contract) -> DataFrame:
     """Read one dated lake folder back with the contract's schema and encoding.
 
@@ -29,5 +44,5 @@ def read_lake(spark: SparkSession, root: str, run_date: date, contract: Contract
         .option("sep", ",")
         .option("encoding", contract.lake_encoding)
         .option("mode", "PERMISSIVE")
-        .csv(lake_path(root, run_date, contract))
+        .csv(live_dir(spark, lake_path(root, run_date, contract)))
     )

@@ -85,3 +85,25 @@ def test_landing_listing_keys_are_relative(spark, scratch):
     write(f"{land}/readme.txt", "hello\n")
     got = {r.object_key: r.size_bytes for r in list_landing(spark, land).collect()}
     assert got == {"fies/2021/a b[1].csv": 4, "readme.txt": 6}
+
+
+def test_compaction_swaps_generations_and_keeps_rows(spark, scratch):
+    from lakeform.sinks.compaction import compact_folder
+    from lakeform.sinks.lake import write_lake
+    from lakeform.sources.lake import lake_path
+
+    c = contract_for("IOT")
+    rows = [(f"p{i}", " 2023-03-01 10:00:00", "-23.5", "-46.6", "50%", None, "15/03/2024") for i in range(30)]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in c.output_names))
+    lake = f"{scratch}/lake"
+    folder = lake_path(lake, RUN, c)
+    for part in range(3):
+        write_lake(df.where(f"person_id like 'p{part}%'"), folder, c, single_file=True)
+    before = sorted(read_lake(spark, lake, RUN, c).collect(), key=str)
+    old_files = compact_folder(spark, folder, c.lake_encoding)
+    assert len(old_files) == 3 and all(os.path.exists(f.replace("file:", "")) for f in old_files)
+    after = read_lake(spark, lake, RUN, c)
+    assert sorted(after.collect(), key=str) == before
+    assert after.select("_metadata.file_path").distinct().count() == 1
+    write_lake(df.limit(2), folder, c)
+    assert read_lake(spark, lake, RUN, c).count() == len(before) + 2
