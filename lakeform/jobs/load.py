@@ -9,6 +9,7 @@ lacks a required header fails alone; the other files of the batch go on.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
@@ -17,11 +18,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeform.plans.contract import Contract, MissingColumns, conform, resolve_columns
+from lakeform.plans.contract import Contract, MissingColumns, column, conform, resolve_columns
 from lakeform.sinks.lake import write_lake
 from lakeform.sinks.ledger import Ledger
 from lakeform.sinks.tables import TableTarget, materialize
-from lakeform.sources.delimited import SOURCE_FILE, qualified, read_delimited
+from lakeform.sources.delimited import SOURCE_FILE, is_hidden, qualified, read_delimited, readable_copy
 from lakeform.sources.lake import lake_path
 
 SOURCE_KEY = "_source_key"
@@ -62,7 +63,36 @@ def conform_files(
     """
     report = LoadReport(contract.target)
     root = landing_root.rstrip("/")
-    paths = {f"{root}/{k}": k for k in keys}
+    visible = [k for k in keys if not is_hidden(k)]
+    frames = _conform_groups(spark, {f"{root}/{k}": k for k in visible}, contract, run_date, report)
+    frames = [f.select(_key_column(spark, root).alias(SOURCE_KEY), *_data_columns(f)) for f in frames]
+    hidden = [k for k in keys if is_hidden(k)]
+    base = spark.sparkContext.getCheckpointDir()
+    if hidden and base is None:
+        for k in hidden:
+            report.failed[k] = "hidden file name: set spark.checkpoint.dir so a readable copy can be made"
+    elif hidden:
+        copies = f"{base.rstrip('/')}/lakeform-copies-{uuid.uuid4().hex[:12]}"
+        for k in hidden:
+            try:
+                copy = readable_copy(spark, f"{root}/{k}", copies)
+            except Exception as exc:
+                report.failed[k] = f"unreadable: {exc}"
+                continue
+            for f in _conform_groups(spark, {copy: k}, contract, run_date, report):
+                frames.append(f.select(F.lit(k).alias(SOURCE_KEY), *_data_columns(f)))
+    if frames:
+        report.frame = reduce(lambda a, b: a.unionByName(b), frames)
+    return report
+
+
+def _data_columns(frame: DataFrame) -> list:
+    return [column(c) for c in frame.columns if c != SOURCE_FILE]
+
+
+def _conform_groups(spark, paths: dict[str, str], contract: Contract, run_date: date,
+                    report: LoadReport) -> list[DataFrame]:
+    """Conformed frames of the readable header groups among ``paths`` (path -> key)."""
     groups, unreadable = read_delimited(spark, list(paths), contract.dialect)
     for p, exc in unreadable.items():
         report.failed[paths[p]] = f"unreadable: {exc}"
@@ -81,12 +111,7 @@ def conform_files(
         frames.append(conform(g.frame, contract, run_date, keep=(SOURCE_FILE,)))
         for p in g.paths:
             report.loaded[paths[p]] = 0
-    if frames:
-        union = reduce(lambda a, b: a.unionByName(b), frames)
-        report.frame = union.select(
-            _key_column(spark, root).alias(SOURCE_KEY), *[c for c in union.columns if c != SOURCE_FILE]
-        )
-    return report
+    return frames
 
 
 def count_rows(report: LoadReport) -> None:

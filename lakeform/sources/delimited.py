@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -161,3 +162,23 @@ def read_delimited(
         frame = read_group(spark, group_paths, header, dialect) if header else None
         groups.append(FileGroup(header, group_paths, frame))
     return groups, failed
+
+
+def is_hidden(path: str) -> bool:
+    """File names that Spark's file readers skip, even when named explicitly."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return name.startswith(("_", "."))
+
+
+def readable_copy(spark: SparkSession, path: str, folder: str) -> str:
+    """Copy a hidden-named file to a visible name under ``folder`` so Spark reads it.
+
+    Only files whose names start with '_' or '.' need this (they are usually
+    tiny markers); the copy streams through the driver's file-system client.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(path)
+    dst = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{uuid.uuid4().hex}.txt")
+    jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst, False, conf)
+    return dst.toString()

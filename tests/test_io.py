@@ -107,3 +107,15 @@ def test_compaction_swaps_generations_and_keeps_rows(spark, scratch):
     assert after.select("_metadata.file_path").distinct().count() == 1
     write_lake(df.limit(2), folder, c)
     assert read_lake(spark, lake, RUN, c).count() == len(before) + 2
+
+
+def test_hidden_named_file_is_read_not_skipped(spark, scratch):
+    land = f"{scratch}/landing"
+    header = "route_id,agency_id,route_short_name,route_long_name,route_type,route_color,route_text_color\n"
+    write(f"{land}/sptrans/_routes_hidden.txt", header + "H1,1,h,Hidden,3,,\n")
+    write(f"{land}/sptrans/routes_plain.txt", header + "P1,1,p,Plain,3,,\n")
+    tables = PathTarget(f"{scratch}/tables")
+    rep = load_append(spark, land, ["sptrans/_routes_hidden.txt", "sptrans/routes_plain.txt"], ROUTES, RUN,
+                      f"{scratch}/lake", tables)
+    assert rep.loaded == {"sptrans/_routes_hidden.txt": 1, "sptrans/routes_plain.txt": 1}
+    assert sorted(r.ID_ROTA for r in tables.read(spark, "ROUTES_SPTRANS").collect()) == ["H1", "P1"]
