@@ -157,13 +157,48 @@ def weather_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routes_latest_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Every route with its attributes in the latest snapshot holding it."""
-    return transit.routes_latest_catalog(conformed(spark, root, "ROUTES_SPTRANS"), read_raw(spark, root, "landing_listing"))
+    """Every route with its attributes in the latest snapshot holding it.
+
+    Snapshot files are upserted into a persistent route table keyed by
+    ID_ROTA (the latest snapshot wins); a file already merged is skipped.
+    """
+    from lakeform.jobs.merge import upsert_files
+    from lakeform.sinks.ledger import Ledger
+    from lakeform.sinks.tables import PathTarget
+    from lakeform.streaming.devices import work_folder
+
+    rows = transit.snapshot_rows(conformed(spark, root, "ROUTES_SPTRANS"), read_raw(spark, root, "landing_listing"))
+    folder = work_folder(spark, "route-catalog")
+    tables, ledger = PathTarget(f"{folder}/tables"), Ledger(f"{folder}/ledger")
+    table = upsert_files(spark, rows, tables, "ROUTES_CURRENT", ledger, ["ID_ROTA"],
+                         ["snapshot_time", "source_key"], DEFAULT_RUN_DATE)
+    newest = table.agg(F.max("snapshot_time")).first()[0]
+    return table.select(
+        "ID_ROTA", *transit.ATTRIBUTES, F.col("source_key").alias("snapshot_key"),
+        (F.col("snapshot_time") == F.lit(newest)).alias("active"),
+    )
 
 
 def routes_change_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 validity intervals of route attributes across snapshots."""
-    return transit.routes_change_history(conformed(spark, root, "ROUTES_SPTRANS"), read_raw(spark, root, "landing_listing"))
+    """Type-2 validity intervals of route attributes, merged snapshot by snapshot.
+
+    Each snapshot file, in time order, is merged into a persistent history
+    table: unchanged routes stay open, changed or vanished ones close at the
+    snapshot's time, new versions open there.
+    """
+    from lakeform.jobs.merge import merge_history_files
+    from lakeform.sinks.ledger import Ledger
+    from lakeform.sinks.tables import PathTarget
+    from lakeform.streaming.devices import work_folder
+
+    rows = transit.snapshot_rows(conformed(spark, root, "ROUTES_SPTRANS"), read_raw(spark, root, "landing_listing"))
+    # One row per snapshot file: a few per year, collected to drive the merge order.
+    times = [(r.source_key, r.snapshot_time) for r in rows.select("source_key", "snapshot_time").distinct().collect()]
+    folder = work_folder(spark, "route-history")
+    tables, ledger = PathTarget(f"{folder}/tables"), Ledger(f"{folder}/ledger")
+    history = merge_history_files(spark, rows, times, tables, "ROUTES_HISTORY", ledger, "ID_ROTA",
+                                  transit.ATTRIBUTES, DEFAULT_RUN_DATE)
+    return history.select("ID_ROTA", *transit.ATTRIBUTES, "valid_from", "valid_to")
 
 
 def _pings(spark, root):
@@ -289,13 +324,25 @@ LOAN_KEY = ["ANO_PROCESSO_SELETIVO", "SEMESTRE_PROCESSO_SELETIVO", "ID_DO_ESTUDA
 
 
 def upsert_student_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Current state per selection year, semester and student: the latest arrival wins."""
+    """Current state per selection year, semester and student: the latest arrival wins.
+
+    Rows are merged file by file into a persistent table under the session's
+    checkpoint folder; a file already merged is never merged again.
+    """
+    from lakeform.jobs.merge import upsert_files
+    from lakeform.sinks.ledger import Ledger
+    from lakeform.sinks.tables import PathTarget
+    from lakeform.streaming.devices import work_folder
+
     lst = read_raw(spark, root, "landing_listing")
     arrivals = files_ops.first_listings(lst).select(
         F.col("object_key").alias("source_key"), F.col("first_listed_at").alias("arrival")
     )
     rows = conformed(spark, root, "FIES").join(arrivals, "source_key", "left")
-    state = conformance.merge_latest(None, rows, LOAN_KEY, ["arrival", "source_key", "line_no"])
+    folder = work_folder(spark, "loan-state")
+    tables, ledger = PathTarget(f"{folder}/tables"), Ledger(f"{folder}/ledger")
+    state = upsert_files(spark, rows, tables, "FIES_CURRENT", ledger, LOAN_KEY,
+                         ["arrival", "source_key", "line_no"], DEFAULT_RUN_DATE)
     return state.select(*LOAN_KEY, "source_key", "line_no", "versions")
 
 
