@@ -315,9 +315,20 @@ def conform_reject_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Student-loan rows with numeric fields that did not parse, and which fields failed."""
-    _, bad = conformance.quarantine(read_raw(spark, root, "loan_applications"), contract_for("FIES"), DEFAULT_RUN_DATE)
-    return bad.select("source_key", "line_no", "failed")
+    """Student-loan rows with numeric fields that did not parse, and which fields failed.
+
+    Clean rows are appended to the lake and the loan table; quarantined rows,
+    with their raw values, go to a quarantine table, which is returned.
+    """
+    from lakeform.jobs.quarantine import load_with_quarantine
+    from lakeform.sinks.tables import PathTarget
+    from lakeform.streaming.devices import work_folder
+
+    folder = work_folder(spark, "loan-quarantine")
+    tables = PathTarget(f"{folder}/tables")
+    load_with_quarantine(read_raw(spark, root, "loan_applications"), contract_for("FIES"), DEFAULT_RUN_DATE,
+                         f"{folder}/lake", tables, "FIES_QUARANTINE")
+    return tables.read(spark, "FIES_QUARANTINE").select("source_key", "line_no", "failed")
 
 
 LOAN_KEY = ["ANO_PROCESSO_SELETIVO", "SEMESTRE_PROCESSO_SELETIVO", "ID_DO_ESTUDANTE"]

@@ -39,3 +39,26 @@ def test_history_closes_changed_and_vanished_routes(spark, scratch):
         ("B", "green", t["s2"], t["s3"]),
         ("C", None, t["s3"], None),
     ]
+
+
+def test_quarantine_law(spark, scratch):
+    from lakeform.jobs.quarantine import load_with_quarantine
+    from lakeform.plans.catalog import contract_for
+    from lakeform.sources.lake import read_lake
+
+    c = contract_for("FIES")
+    # Invented rows: one clean, one with a decimal-comma integer, one with junk income, one blank.
+    base = {f.source: ("1" if f.kind == "bigint" else "2,5" if f.kind == "comma_double" else "x") for f in c.fields}
+    bad_int = dict(base, **{"Ano do processo seletivo": "2.020,0"})
+    bad_income = dict(base, **{"Renda familiar mensal bruta": "n/d", "Conceito": "SC"})
+    blank = dict(base, **{"Ano do processo seletivo": "  ", "Renda familiar mensal bruta": None})
+    rows = [("f", i + 2) + tuple(r[f.source] for f in c.fields) for i, r in enumerate([base, bad_int, bad_income, blank])]
+    schema = "source_key string, line_no bigint, " + ", ".join(f"`{f.source}` string" for f in c.fields)
+    raw = spark.createDataFrame(rows, schema)
+    tables = PathTarget(f"{scratch}/t")
+    rep = load_with_quarantine(raw, c, RUN, f"{scratch}/lake", tables, "Q")
+    assert rep.clean_rows + rep.quarantined_rows == 4
+    q = {r.line_no: r.failed for r in tables.read(spark, "Q").collect()}
+    assert q == {3: ["ANO_PROCESSO_SELETIVO"], 4: ["RENDA_FAMILIAR_MENSAL_BRUTA", "COD_CONCEITO"]}
+    assert tables.read(spark, "FIES").count() == 2
+    assert read_lake(spark, f"{scratch}/lake", RUN, c).count() == 2
