@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeform.functions.columns import lenient_integer
-from lakeform.operators import conformance, devices, exams, loans, quality, transit, warehouse, weather
+from lakeform.jobs.merge import merge_history_files, upsert_files
+from lakeform.jobs.quarantine import load_with_quarantine
+from lakeform.operators import conformance, devices, exams, loans, models, quality, transit, warehouse, weather
 from lakeform.operators import files as files_ops
 from lakeform.plans.catalog import contract_for
+from lakeform.sinks.fs import work_folder
+from lakeform.sinks.ledger import Ledger
+from lakeform.sinks.tables import PathTarget
 from lakeform.sources.raw import DEFAULT_RUN_DATE, KEY_COLUMNS, RAW_TABLE, conformed, read_raw
 
 
@@ -162,11 +167,6 @@ def routes_latest_catalog(spark: SparkSession, root: str) -> DataFrame:
     Snapshot files are upserted into a persistent route table keyed by
     ID_ROTA (the latest snapshot wins); a file already merged is skipped.
     """
-    from lakeform.jobs.merge import upsert_files
-    from lakeform.sinks.ledger import Ledger
-    from lakeform.sinks.tables import PathTarget
-    from lakeform.streaming.devices import work_folder
-
     rows = transit.snapshot_rows(conformed(spark, root, "ROUTES_SPTRANS"), read_raw(spark, root, "landing_listing"))
     folder = work_folder(spark, "route-catalog")
     tables, ledger = PathTarget(f"{folder}/tables"), Ledger(f"{folder}/ledger")
@@ -186,11 +186,6 @@ def routes_change_history(spark: SparkSession, root: str) -> DataFrame:
     table: unchanged routes stay open, changed or vanished ones close at the
     snapshot's time, new versions open there.
     """
-    from lakeform.jobs.merge import merge_history_files
-    from lakeform.sinks.ledger import Ledger
-    from lakeform.sinks.tables import PathTarget
-    from lakeform.streaming.devices import work_folder
-
     rows = transit.snapshot_rows(conformed(spark, root, "ROUTES_SPTRANS"), read_raw(spark, root, "landing_listing"))
     # One row per snapshot file: a few per year, collected to drive the merge order.
     times = [(r.source_key, r.snapshot_time) for r in rows.select("source_key", "snapshot_time").distinct().collect()]
@@ -320,10 +315,6 @@ def quarantine_bad_loans(spark: SparkSession, root: str) -> DataFrame:
     Clean rows are appended to the lake and the loan table; quarantined rows,
     with their raw values, go to a quarantine table, which is returned.
     """
-    from lakeform.jobs.quarantine import load_with_quarantine
-    from lakeform.sinks.tables import PathTarget
-    from lakeform.streaming.devices import work_folder
-
     folder = work_folder(spark, "loan-quarantine")
     tables = PathTarget(f"{folder}/tables")
     load_with_quarantine(read_raw(spark, root, "loan_applications"), contract_for("FIES"), DEFAULT_RUN_DATE,
@@ -340,11 +331,6 @@ def upsert_student_loans(spark: SparkSession, root: str) -> DataFrame:
     Rows are merged file by file into a persistent table under the session's
     checkpoint folder; a file already merged is never merged again.
     """
-    from lakeform.jobs.merge import upsert_files
-    from lakeform.sinks.ledger import Ledger
-    from lakeform.sinks.tables import PathTarget
-    from lakeform.streaming.devices import work_folder
-
     lst = read_raw(spark, root, "landing_listing")
     arrivals = files_ops.first_listings(lst).select(
         F.col("object_key").alias("source_key"), F.col("first_listed_at").alias("arrival")
@@ -364,15 +350,11 @@ def station_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def loan_contract_model(spark: SparkSession, root: str) -> DataFrame:
     """Logistic-regression scores of a contracted loan for every application, with its split."""
-    from lakeform.operators import models
-
     return models.loan_contract_model(_loans(spark, root))
 
 
 def ping_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     """k-means clusters of valid ping positions: centre, pings and devices."""
-    from lakeform.operators import models
-
     return models.ping_location_clusters(devices.parsed(_pings(spark, root)))
 
 

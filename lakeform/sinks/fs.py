@@ -60,3 +60,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the cluster's checkpoint folder (shared storage).
+
+    Used for stream sinks and checkpoints and for tables a job keeps between
+    runs; never a machine-local temporary folder.
+    """
+    base = spark.sparkContext.getCheckpointDir()
+    if base is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder first")
+    return f"{base.rstrip('/')}/lakeform-{name}-{uuid.uuid4().hex[:12]}"
