@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeform.operators.distinct import bounded_distinct
+
 
 def loans_by_state_year(loans: DataFrame) -> DataFrame:
     return loans.groupBy("UF_RESIDENCIA", "ANO_PROCESSO_SELETIVO").agg(
@@ -128,12 +130,9 @@ def loan_income_quantiles_approx(loans: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def distinct_students_per_institution_approx(loans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Applications and an estimate of distinct students per institution (HyperLogLog++)."""
-    return (
-        loans.where(F.col("COD_EMEC_DA_IES").isNotNull())
-        .groupBy("COD_EMEC_DA_IES")
-        .agg(
-            F.count("*").alias("applications"),
-            F.approx_count_distinct("ID_DO_ESTUDANTE", rsd).alias("students"),
-        )
+    """Applications and distinct students per institution: estimated for large
+    institutions (HyperLogLog++), exact for small ones."""
+    return bounded_distinct(
+        loans.where(F.col("COD_EMEC_DA_IES").isNotNull()), ["COD_EMEC_DA_IES"], "ID_DO_ESTUDANTE", "students",
+        rsd, extra=[F.count("*").alias("applications")],
     )
