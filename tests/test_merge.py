@@ -62,3 +62,15 @@ def test_quarantine_law(spark, scratch):
     assert q == {3: ["ANO_PROCESSO_SELETIVO"], 4: ["RENDA_FAMILIAR_MENSAL_BRUTA", "COD_CONCEITO"]}
     assert tables.read(spark, "FIES").count() == 2
     assert read_lake(spark, f"{scratch}/lake", RUN, c).count() == 2
+
+
+def test_bounded_distinct_is_exact_for_small_groups(spark):
+    from lakeform.operators.distinct import bounded_distinct
+    from pyspark.sql import functions as F
+
+    # Invented rows: a small group, a group of NULLs only, and a larger one.
+    rows = [("a", f"p{i % 7}") for i in range(50)] + [("b", None)] * 3 + [("c", f"q{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {r.g: (r.n, r.rows) for r in bounded_distinct(df, ["g"], "v", "n", extra=[F.count("*").alias("rows")]).collect()}
+    assert got["a"] == (7, 50) and got["b"] == (0, 3)
+    assert got["c"][1] == 3000 and abs(got["c"][0] - 3000) <= 0.15 * 3000
