@@ -63,12 +63,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's checkpoint folder (shared storage).
+    """A fresh folder on storage that the driver and all executors share.
 
-    Used for stream sinks and checkpoints and for tables a job keeps between
-    runs; never a machine-local temporary folder.
+    It lies in the session's checkpoint folder or, if that is unset, in the
+    warehouse folder; never in a machine-local temporary folder. Used for
+    intermediate tables, stream sinks and tables a job keeps between runs.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder first")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return f"{base.rstrip('/')}/lakeform-{name}-{uuid.uuid4().hex[:12]}"
