@@ -12,7 +12,9 @@ place of all pairs. The hub is the document that meets the most others over
 all buckets, which in a group of edited copies is the text they were made
 from. Links are confirmed on the full sets. Hubs that have been compared with
 their whole bucket leave it, and buckets that still hold several components
-get a new star, until no round finds a link.
+get a new star, until no round finds a link. This is done for a third of the
+bands first and then for the others, where buckets within one component are
+skipped.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ PERCENT = 75
 ROWS = 5
 BANDS = 48
 BINS = ROWS * BANDS
+#: Bands of the first pass, which joins large groups; buckets of the others that lie within one group are then skipped.
+FIRST_BANDS = 16
 
 #: For each bin, the order in which it looks for a filled one to borrow from.
 _ORDER = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -102,6 +106,29 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(part[0], pa.int64()), pa.array(part[1], pa.list_(pa.int64()))], ["id", "shingles"])
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """(bucket, id, n) of the buckets that hold more than one component."""
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
+    return members.select("bucket", "id", "n").join(mixed, "bucket")
+
+
+def _buckets(classes: DataFrame, labels: DataFrame | None, first: int, last: int) -> DataFrame:
+    """The buckets of bands ``first`` to ``last`` (excluded) in which components still meet others."""
+    docs = classes.select(F.col("first").alias("id"), "n", F.slice("bands", first + 1, last - first).alias("bands"))
+    docs = docs.withColumn("component", F.col("id")) if labels is None else docs.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return stored(_mixed(docs.select("id", "n", "component", F.explode("bands").alias("bucket"))), "buckets")
+
+
+def _apart(pairs: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The pairs (id, hub) that are not in one component yet."""
+    if labels is None:
+        return pairs
+    own = labels.withColumnRenamed("component", "c1")
+    other = labels.select(F.col("id").alias("hub"), F.col("component").alias("c2"))
+    joined = pairs.join(own, "id", "left").join(other, "hub", "left")
+    return joined.where("coalesce(c1, id) <> coalesce(c2, hub)").select("id", "hub")
+
+
 def _hubs(members: DataFrame) -> DataFrame:
     """The hub of each bucket: the member that meets the most others over all its buckets, then the smallest id."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
@@ -138,28 +165,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         .select("one", "two", "n", F.col("_m.id").alias("first"), "_m.bands"),
         "classes",
     )
-    members = classes.select(F.col("first").alias("id"), "n", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    members = stored(members.join(crowded, "bucket"), "buckets")
-    links = None
-    labels = None
-    while True:
-        hubs = stored(_hubs(members), "hubs")
-        # A hub leaves its bucket: it has been compared with every member.
-        rest = members.join(hubs, "bucket").where("id <> hub")
-        alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
-        pairs = rest.where(alike).select("id", "hub").distinct()
-        if labels is not None:
-            own, other = labels.withColumnRenamed("component", "c1"), labels.select(F.col("id").alias("hub"), F.col("component").alias("c2"))
-            pairs = pairs.join(own, "id", "left").join(other, "hub", "left").where("coalesce(c1, id) <> coalesce(c2, hub)").select("id", "hub")
-        found = stored(_confirmed(stored(pairs, "pairs"), texts, percent), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
-        left = rest.select("bucket", "id", "n").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
-        members = stored(left.select("bucket", "id", "n").join(mixed, "bucket"), "buckets")
+    links, labels = None, None
+    for first, last in ((0, FIRST_BANDS), (FIRST_BANDS, BANDS)):
+        members = _buckets(classes, labels, first, last)
+        while True:
+            hubs = stored(_hubs(members), "hubs")
+            # A hub leaves its bucket: it has been compared with every member.
+            rest = members.join(hubs, "bucket").where("id <> hub")
+            alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
+            pairs = _apart(rest.where(alike).select("id", "hub").distinct(), labels)
+            found = stored(_confirmed(stored(pairs, "pairs"), texts, percent), "links")
+            if found.isEmpty():
+                break
+            links = found if links is None else links.union(found)
+            labels = connected_components(links)
+            members = stored(_mixed(rest.select("bucket", "id", "n").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))), "buckets")
     of_class = classes.select("one", "two", "n", "first")
     if labels is not None:
         of_class = of_class.join(labels.withColumnRenamed("id", "first"), "first", "left")
