@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeform.llm import text_arrays as ta
+from lakeform.llm.storage import stored
 
 CAPACITY = 2048
 SHARD_DOCS = 4096
@@ -63,9 +64,9 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
             for block in ta.text_blocks(batch.column("text")):
                 words = ta.words(block, lower=True)
                 sizes.append(np.diff(words.first))
-                names += [int(ta.windows(words.hashes[a:b], b - a)[0].view(np.int64)) if b > a else 0 for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
+                names.append(ta.sequence_hashes(words.hashes, words.first).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("source"), pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), pa.array(names, pa.int64())],
+                [batch.column("id"), batch.column("source"), pa.array(np.concatenate(sizes) if sizes else [], pa.int64()), pa.array(np.concatenate(names) if names else [], pa.int64())],
                 ["id", "source", "n_words", "copies"],
             )
 
@@ -104,7 +105,7 @@ def pack(measured: DataFrame, capacity: int = CAPACITY, shard_docs: int = SHARD_
 
 def packed_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The sequence of every document (doc_id, text, source), by number of words."""
-    return pack(measure(docs), capacity).withColumnRenamed("id", "doc_id")
+    return pack(stored(measure(docs), "lengths"), capacity).withColumnRenamed("id", "doc_id")
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

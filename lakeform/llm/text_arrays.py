@@ -116,6 +116,14 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash for each document's whole sequence of word hashes."""
+    n = len(hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _powers_of(_BASE, n), out=sums[1:])
+    return mix((sums[first[1:]] - sums[first[:-1]]) * _powers_of(_INVERSE, n + 1)[first[:-1]])
+
+
 def sums_by_document(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive offsets; empty documents give 0."""
     total = np.concatenate([np.zeros(1, np.int64 if values.dtype.kind in "bui" else np.float64), np.cumsum(values, dtype=np.int64 if values.dtype.kind in "bui" else np.float64)])
