@@ -22,11 +22,15 @@ from lakeform.llm import text_arrays as ta
 from lakeform.llm.feature_counts import as_matrix, feature_counts, labelled_sample
 from lakeform.llm.storage import stored
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 18
 #: Labelled documents the classifier learns from, at most (about).
 MAX_LABELLED = 20_000
 #: Weight of the share that a word has in all domains when its share in one is estimated.
 SMOOTHING = 30.0
+#: Words whose log share in a domain differs from the mean by less tell nothing about it.
+LEAST_WEIGHT = 1.0
+#: Power to which probabilities are raised, so that a text without telling words goes to the commonest domain.
+SHARPNESS = 4.0
 #: Share of each domain in the mixed tokens.
 TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 TOLERANCE = 1e-3
@@ -56,7 +60,7 @@ class DomainModel:
     def posteriors(self, block: ta.Block) -> np.ndarray:
         codes, offsets = word_features(block)
         score = np.stack([np.add.reduceat(np.append(w[codes], 0), offsets[:-1], dtype=np.float64) * (np.diff(offsets) > 0) for w in self.weights], 1) + self.prior
-        p = np.exp(score - score.max(1, keepdims=True))
+        p = np.exp(SHARPNESS * (score - score.max(1, keepdims=True)))
         return p / p.sum(1, keepdims=True)
 
 
@@ -66,8 +70,10 @@ def train(labelled: DataFrame, most: int = MAX_LABELLED) -> DomainModel:
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     domains, counts = as_matrix(feature_counts(rows, word_features, BUCKETS), BUCKETS)
     overall = (counts.sum(0) + 0.1) / (counts.sum() + 0.1 * BUCKETS)
-    shares = (counts + SMOOTHING * BUCKETS * overall / 16) / (counts.sum(1, keepdims=True) + SMOOTHING * BUCKETS / 16) if domains else counts
-    return DomainModel(domains, np.log(shares / overall).astype(np.float32), np.log([sizes[d] / sum(sizes.values()) for d in domains]))
+    shares = (counts + SMOOTHING * 4096 * overall) / (counts.sum(1, keepdims=True) + SMOOTHING * 4096) if domains else counts
+    weights = np.log(shares / overall) if domains else counts
+    weights[np.abs(weights) < LEAST_WEIGHT] = 0
+    return DomainModel(domains, weights.astype(np.float32), np.log([sizes[d] / sum(sizes.values()) for d in domains]))
 
 
 def domain_shares(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
