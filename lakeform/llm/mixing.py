@@ -58,6 +58,9 @@ class DomainModel:
     prior: np.ndarray
 
     def posteriors(self, block: ta.Block) -> np.ndarray:
+        """Documents x domains."""
+        if not self.domains:
+            return np.zeros((len(block), 0))
         codes, offsets = word_features(block)
         score = np.stack([np.add.reduceat(np.append(w[codes], 0), offsets[:-1], dtype=np.float64) * (np.diff(offsets) > 0) for w in self.weights], 1) + self.prior
         p = np.exp(SHARPNESS * (score - score.max(1, keepdims=True)))
