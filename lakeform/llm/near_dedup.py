@@ -37,6 +37,7 @@ BANDS = 48
 BINS = ROWS * BANDS
 #: Bands of the first pass, which joins large groups; buckets of the others that lie within one group are then skipped.
 FIRST_BANDS = 16
+FILTER_BITS = 1 << 24
 
 #: For each bin, the order in which it looks for a filled one to borrow from.
 _ORDER = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -139,10 +140,27 @@ def _hubs(members: DataFrame) -> DataFrame:
     )
 
 
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id may be among ``ids``, found without a shuffle of the texts.
+
+    The ids are marked in a bitmap of fixed size (``FILTER_BITS``, 2 MB), which
+    is small enough to send to every task; an exact join has to follow.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marks = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0
+    return texts.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "part").where(marked).select(*texts.columns)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (id, hub) whose full sets are similar enough."""
     ids = pairs.select("id").union(pairs.select(F.col("hub").alias("id"))).distinct()
-    sets = stored(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
+    ids = stored(ids, "ids")
+    sets = stored(_likely(texts, ids).join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("others")), "hub")
     shared = F.size(F.array_intersect("shingles", "others"))
     return both.withColumn("shared", shared).where(
