@@ -1,32 +1,20 @@
-"""Distinct counts that are estimated for large groups and exact for small ones.
-
-A HyperLogLog++ sketch has a relative error of a few percent for large
-counts, but for a handful of values one register collision is already a
-large relative error. Groups whose estimate is below ``exact_below`` are
-therefore recounted exactly with a two-level aggregation (distinct
-(group, value) pairs, then a count per group), which is partial at both
-levels, so a hot group is not gathered in one task.
-"""
+"""Estimated distinct counts from one mergeable sketch per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: 2^14 registers: a relative standard error below 1 %, and exact for small groups, which are kept as lists.
+SKETCH_BITS = 14
+
+
+def bounded_distinct(df: DataFrame, keys: list[str], value: str, name: str, bits: int = SKETCH_BITS,
+                     extra: list[Column] = ()) -> DataFrame:
+    """Per group of ``keys``: ``extra`` aggregates and the distinct count of ``value`` as ``name``.
 
-def bounded_distinct(df: DataFrame, keys: list[str], value: str, name: str, rsd: float = 0.02,
-                     exact_below: int = 1000, extra: list[Column] = ()) -> DataFrame:
-    """Per group of ``keys``: ``extra`` aggregates and the distinct count of ``value`` as ``name``."""
-    est = df.groupBy(*keys).agg(*extra, F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.where(F.col(value).isNotNull())
-        .join(small, keys, "left_semi")
-        .select(*keys, value)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_exact"))
-    )
-    out = est.join(exact, keys, "left")
-    result = F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
-    return out.select(*[c for c in est.columns if c != "_est"], result.cast("bigint").alias(name))
+    The input is read once and summed in parts, so a hot group is not gathered
+    in one task. A group whose values are all NULL counts 0.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+    return df.groupBy(*keys).agg(*extra, F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name))

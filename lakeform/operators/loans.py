@@ -129,10 +129,9 @@ def loan_income_quantiles_approx(loans: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def distinct_students_per_institution_approx(loans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Applications and distinct students per institution: estimated for large
-    institutions (HyperLogLog++), exact for small ones."""
+def distinct_students_per_institution_approx(loans: DataFrame) -> DataFrame:
+    """Applications and estimated distinct students per institution."""
     return bounded_distinct(
         loans.where(F.col("COD_EMEC_DA_IES").isNotNull()), ["COD_EMEC_DA_IES"], "ID_DO_ESTUDANTE", "students",
-        rsd, extra=[F.count("*").alias("applications")],
+        extra=[F.count("*").alias("applications")],
     )

@@ -24,7 +24,7 @@ MEASURES = [
 def readings(weather: DataFrame) -> DataFrame:
     """Typed readings: station, day, hour, line_no and every measure as a double."""
     return weather.select(
-        F.split(F.col("source_key"), "_").getItem(3).alias("station"),
+        F.get(F.split(F.col("source_key"), "_"), F.lit(3)).alias("station"),
         reading_day(F.col("DATA")).alias("day"),
         reading_hour(F.col("HORA_UTC")).alias("hour"),
         "line_no",

@@ -69,11 +69,15 @@ class Ledger:
             led = led.where(F.col("sink") == sink)
         return led.select("object_key").distinct()
 
-    def handled(self, spark: SparkSession) -> DataFrame:
-        """Keys that reached a final state in any sink: not to be routed again."""
+    def handled(self, spark: SparkSession, two_sinks: list[str]) -> DataFrame:
+        """Keys that need no more handling: loaded into every sink of their target, or skipped.
+
+        ``two_sinks`` names the targets that go to the lake and to a table;
+        any other target has one sink.
+        """
+        done = self.read(spark).where(F.col("status").isin("loaded", "skipped"))
+        needed = F.when(F.col("target").isin(two_sinks), 2).otherwise(1)
         return (
-            self.read(spark)
-            .where(F.col("status").isin("loaded", "skipped"))
-            .select("object_key")
-            .distinct()
+            done.groupBy("object_key", "target").agg(F.count_distinct("sink").alias("sinks"))
+            .where(F.col("sinks") >= needed).select("object_key").distinct()
         )

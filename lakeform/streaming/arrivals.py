@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from lakeform.jobs.ingest import IngestSummary, ingest_once
+from lakeform.sinks.fs import exists
 from lakeform.sinks.ledger import Ledger
 from lakeform.sinks.tables import TableTarget
 
@@ -75,8 +76,7 @@ def ingest_available(
     q = stream_arrivals(spark, listing_dir, arrivals, f"{work_dir.rstrip('/')}/checkpoint",
                         max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    try:
-        listing = spark.read.schema(LISTING_SCHEMA).parquet(arrivals)
-    except Exception:
+    if not exists(spark, arrivals):
         return IngestSummary(batch_id)
+    listing = spark.read.schema(LISTING_SCHEMA).parquet(arrivals)
     return ingest_once(spark, listing, landing_root, lake_root, tables, ledger, run_date, batch_id)

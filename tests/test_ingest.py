@@ -92,3 +92,31 @@ def test_failed_second_sink_does_not_repeat_the_first(spark, scratch):
     load_append(spark, land, keys, c, RUN, f"{scratch}/lake", tables, ledger)
     assert read_lake(spark, f"{scratch}/lake", RUN, c).count() == 2
     assert tables.read(spark, "ROUTES_SPTRANS").count() == 2
+
+
+def test_table_failure_is_made_good_by_the_next_batch(spark, scratch):
+    land = landing(scratch)
+    lst = listing(spark, [("sptrans/routes_1.txt", 1, "a"), ("dimensoes/dm_turno_a.csv", 1, "b")])
+    ledger, lake = Ledger(f"{scratch}/ledger"), f"{scratch}/lake"
+    broken = ingest_once(spark, lst, land, lake, BrokenTarget(f"{scratch}/tables"), ledger, RUN, 0)
+    assert "sptrans/routes_1.txt" in broken.failed
+    tables = PathTarget(f"{scratch}/tables")
+    assert tables.read(spark, "DM_TURNO").count() == 1
+    for batch in (1, 2):
+        ingest_once(spark, lst, land, lake, tables, ledger, RUN, batch)
+    assert tables.read(spark, "ROUTES_SPTRANS").count() == 2
+    assert read_lake(spark, lake, RUN, contract_for("ROUTES_SPTRANS")).count() == 2
+    assert {r.status for r in ledger_status(ledger, lst).collect()} == {"loaded"}
+
+
+def test_invalid_snapshot_leaves_the_last_valid_one_and_loads_when_repaired(spark, scratch):
+    land = landing(scratch)
+    write(f"{land}/dimensoes/dm_turno_d.csv", "other;header\n1;x\n")
+    lst = listing(spark, [("dimensoes/dm_turno_a.csv", 1, "a"), ("dimensoes/dm_turno_d.csv", 2, "d")])
+    tables, ledger = PathTarget(f"{scratch}/tables"), Ledger(f"{scratch}/ledger")
+    ingest_once(spark, lst, land, f"{scratch}/lake", tables, ledger, RUN, 0)
+    assert [r.turno for r in tables.read(spark, "DM_TURNO").collect()] == ["Matutino"]
+    write(f"{land}/dimensoes/dm_turno_d.csv", "id_turno;turno\n7;Novo\n")
+    ingest_once(spark, lst, land, f"{scratch}/lake", tables, ledger, RUN, 1)
+    assert [r.id_turno for r in tables.read(spark, "DM_TURNO").collect()] == [7]
+    assert {r.status for r in ledger_status(ledger, lst).collect()} == {"loaded"}
