@@ -174,7 +174,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spread = F.greatest(F.col("_q")[1] - F.col("_q")[0], F.lit(0.1))
     reach = BAND_WIDTH * spread + SHORT_TEXT_SLACK / F.sqrt(F.greatest("n_letter_words", F.lit(1)))
     within = F.col("log_perplexity").between(F.col("_q")[0] - reach, F.col("_q")[1] + reach)
-    return measured.join(bands, "label", "left").select(
+    # One row per language, as many as there are models on the driver.
+    return measured.join(F.broadcast(bands), "label", "left").select(
         F.col("id").alias(id_col), *FIGURES, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"), "log_perplexity"
     )
 
