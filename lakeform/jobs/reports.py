@@ -197,7 +197,7 @@ def routes_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pings(spark, root):
-    return read_raw(spark, root, "device_pings")
+    return devices.parsed(read_raw(spark, root, "device_pings"))
 
 
 def device_latest_position(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +355,7 @@ def loan_contract_model(spark: SparkSession, root: str) -> DataFrame:
 
 def ping_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     """k-means clusters of valid ping positions: centre, pings and devices."""
-    return models.ping_location_clusters(devices.parsed(_pings(spark, root)))
+    return models.ping_location_clusters(_pings(spark, root))
 
 
 def irt_item_calibration(spark: SparkSession, root: str) -> DataFrame:

@@ -107,7 +107,7 @@ def test_contract_model_scores_every_row(spark, data_dir):
 def test_location_clusters_cover_valid_pings(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = reports.ping_location_clusters(spark, root).collect()
-    valid = reports.devices.parsed(reports._pings(spark, root)).where("lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0").count()
+    valid = reports._pings(spark, root).where("lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0").count()
     assert sum(r.pings for r in out) == valid
 
 
