@@ -126,6 +126,40 @@ def _rows(df: DataFrame) -> DataFrame:
     return df.drop(SOURCE_KEY)
 
 
+def append_to_sink(
+    spark: SparkSession,
+    rows: DataFrame,
+    loaded: dict[str, int],
+    contract: Contract,
+    sink: str,
+    run_date: date,
+    lake_root: str,
+    tables: TableTarget,
+    ledger: Ledger | None = None,
+    batch_id: int = 0,
+    single_file: bool = False,
+) -> None:
+    """Append the rows of the keys ``loaded`` (with their row counts) to the lake or the table, and record it.
+
+    A stop before the append is staged leaves nothing behind that readers
+    see; after it, ``Ledger.finish_staged`` completes the append.
+    """
+    if not loaded:
+        return
+    stamp = run_date.isoformat()
+
+    def record(status: str, message: str | None = None) -> None:
+        if ledger is not None:
+            ledger.record_rows(spark, [(k, contract.target, sink, status, n, batch_id, stamp, message) for k, n in loaded.items()])
+
+    part = _rows(rows.where(F.col(SOURCE_KEY).isin(list(loaded))))
+    if sink == "lake":
+        write_lake(part, lake_path(lake_root, run_date, contract), contract, single_file, lambda f: record("staged", f))
+    else:
+        tables.append(part, contract.target, lambda f: record("staged", f))
+    record("loaded")
+
+
 def load_append(
     spark: SparkSession,
     landing_root: str,
@@ -142,7 +176,7 @@ def load_append(
 
     The conformed rows are cached once, so each input is scanned once for
     both sinks. With a ledger, keys already done for a sink are skipped for
-    that sink, and each sink's success is recorded right after its write.
+    that sink, and appends that an earlier run left half done are finished.
     """
     report = conform_files(spark, landing_root, keys, contract, run_date)
     if report.frame is None:
@@ -152,19 +186,15 @@ def load_append(
     cached = report.frame.persist(StorageLevel.MEMORY_AND_DISK)
     report.frame = cached
     count_rows(report)
-    finished = ledger.done_sinks(spark, list(report.loaded)) if ledger is not None else set()
+    finished = set()
+    if ledger is not None:
+        failed = LoadReport(contract.target, failed=report.failed)
+        ledger.record_rows(spark, failed.ledger_rows("lake", batch_id, run_date))
+        ledger.finish_staged(spark, list(report.loaded), batch_id)
+        finished = ledger.done_sinks(spark, list(report.loaded))
     for sink in ("lake", "table"):
-        pending = [k for k in report.loaded if (k, sink) not in finished]
-        if pending:
-            part = cached.where(F.col(SOURCE_KEY).isin(pending))
-            if sink == "lake":
-                write_lake(_rows(part), lake_path(lake_root, run_date, contract), contract, single_file)
-            else:
-                tables.append(_rows(part), contract.target)
-        if ledger is not None:
-            sub = LoadReport(contract.target, {k: report.loaded[k] for k in pending},
-                             report.failed if sink == "lake" else {})
-            ledger.record_rows(spark, sub.ledger_rows(sink, batch_id, run_date))
+        pending = {k: n for k, n in report.loaded.items() if (k, sink) not in finished}
+        append_to_sink(spark, cached, pending, contract, sink, run_date, lake_root, tables, ledger, batch_id, single_file)
     cached.unpersist()
     report.frame = report.frame.drop(SOURCE_KEY)
     return report

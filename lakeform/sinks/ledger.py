@@ -3,9 +3,9 @@
 Every load records one row per file and sink after that sink's write
 succeeded, so a restart skips exactly what is done. The ledger is an
 append-only Parquet folder; identity is the object key alone, so a file that
-changes after it was handled is not loaded again. The two sinks of a source
-dataset share no transaction: a crash between a write and its ledger row
-repeats that one write (at-least-once appends; replaces are idempotent).
+changes after it was handled is not loaded again. Appends of files are also
+recorded when they are complete but not yet visible ("staged"), and a restart
+finishes those before it writes anything, so no stop loses or repeats a row.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeform.sinks.fs import exists
+from lakeform.sinks.staged import publish
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType(), False),
     T.StructField("target", T.StringType(), True),
     T.StructField("sink", T.StringType(), False),  # lake, table or route
-    T.StructField("status", T.StringType(), False),  # loaded, skipped, failed
+    T.StructField("status", T.StringType(), False),  # loaded, skipped, failed, staged
     T.StructField("rows", T.LongType(), True),
     T.StructField("batch_id", T.LongType(), True),
     T.StructField("run_date", T.StringType(), True),
-    T.StructField("message", T.StringType(), True),
+    T.StructField("message", T.StringType(), True),  # reason of a failure, or folder of a staged append
 ])
 
 
@@ -55,6 +56,15 @@ class Ledger:
         if rows:
             self.record(spark.createDataFrame(rows, LEDGER_SCHEMA))
 
+    def finish_staged(self, spark: SparkSession, keys: list[str], batch_id: int) -> None:
+        """Complete the appends of ``keys`` that stopped after they were staged."""
+        led = self.read(spark).where(F.col("object_key").isin(keys))
+        loaded = led.where("status = 'loaded'").select("object_key", "sink")
+        left = led.where("status = 'staged'").join(loaded, ["object_key", "sink"], "left_anti").collect()
+        for folder in sorted({r.message for r in left}):
+            publish(spark, folder)
+        self.record_rows(spark, [(r.object_key, r.target, r.sink, "loaded", r.rows, batch_id, r.run_date, None) for r in left])
+
     def done_sinks(self, spark: SparkSession, keys: list[str]) -> set[tuple[str, str]]:
         """(key, sink) pairs already finished among ``keys``: one filtered read."""
         if not keys:

@@ -9,10 +9,12 @@ the serving layer, and for tests where no database is available.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeform.sinks.fs import read_small_text, write_small_text
+from lakeform.sinks.staged import append_staged
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -29,9 +31,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class TableTarget:
-    """Where conformed rows are appended or replaced."""
+    """Where conformed rows are appended or replaced.
 
-    def append(self, df: DataFrame, table: str) -> None:
+    A target that can finish a stopped append calls ``on_staged`` as
+    :func:`lakeform.sinks.staged.append_staged` does; others ignore it.
+    """
+
+    def append(self, df: DataFrame, table: str, on_staged: Callable[[str], None] | None = None) -> None:
         raise NotImplementedError
 
     def replace(self, df: DataFrame, table: str) -> None:
@@ -49,7 +55,8 @@ class JdbcTarget(TableTarget):
 
     ``append`` creates the table when absent; ``replace`` drops and recreates
     it (or truncates, with ``truncate=True``). ``num_partitions`` caps
-    concurrent connections; ``batchsize`` sets rows per insert batch.
+    concurrent connections; ``batchsize`` sets rows per insert batch. An
+    append that stops halfway is repeated as a whole, so rows may be doubled.
     """
 
     def __init__(self, url: str, properties: dict | None = None, batchsize: int = 10000,
@@ -70,7 +77,7 @@ class JdbcTarget(TableTarget):
             w = w.option(k, v)
         return w
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, on_staged: Callable[[str], None] | None = None) -> None:
         self._writer(df, "append").option("dbtable", table).save()
 
     def replace(self, df: DataFrame, table: str) -> None:
@@ -114,9 +121,9 @@ class PathTarget(TableTarget):
             return f"{self._table_root(table)}/data"
         return f"{self._table_root(table)}/{version}"
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, on_staged: Callable[[str], None] | None = None) -> None:
         spark = df.sparkSession
-        df.write.mode("append").parquet(self.location(spark, table))
+        append_staged(spark, df.write.parquet, self.location(spark, table), on_staged)
 
     def replace(self, df: DataFrame, table: str) -> None:
         spark = df.sparkSession

@@ -3,9 +3,12 @@
 import os
 from datetime import date, datetime
 
+import pytest
+
 from lakeform.jobs.ingest import ingest_once, ledger_status
 from lakeform.jobs.load import load_append
 from lakeform.plans.catalog import contract_for
+from lakeform.sinks import staged
 from lakeform.sinks.ledger import Ledger
 from lakeform.sinks.tables import PathTarget
 from lakeform.sources.lake import read_lake
@@ -74,7 +77,7 @@ def test_later_poll_replaces_again(spark, scratch):
 class BrokenTarget(PathTarget):
     """A table target whose database is down."""
 
-    def append(self, df, table):
+    def append(self, df, table, on_staged=None):
         raise RuntimeError("database unavailable")
 
 
@@ -120,3 +123,43 @@ def test_invalid_snapshot_leaves_the_last_valid_one_and_loads_when_repaired(spar
     ingest_once(spark, lst, land, f"{scratch}/lake", tables, ledger, RUN, 1)
     assert [r.id_turno for r in tables.read(spark, "DM_TURNO").collect()] == [7]
     assert {r.status for r in ledger_status(ledger, lst).collect()} == {"loaded"}
+
+
+class Stopped(BaseException):
+    """The process ends here; not an error that a job may handle."""
+
+
+def stop_at(monkeypatch, owner, name, nth, after):
+    """End the run just before or after the ``nth`` call of a function."""
+    real, calls = getattr(owner, name), []
+
+    def call(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == nth and not after:
+            raise Stopped
+        result = real(*args, **kwargs)
+        if len(calls) == nth:
+            raise Stopped
+        return result
+
+    monkeypatch.setattr(owner, name, call)
+
+
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("owner, name, nth", [
+    (Ledger, "record_rows", 3), (Ledger, "record_rows", 4),
+    (Ledger, "record_rows", 5), (Ledger, "record_rows", 6), (staged, "publish", 1), (staged, "publish", 2),
+])
+def test_a_stop_anywhere_neither_loses_nor_repeats_rows(spark, scratch, monkeypatch, owner, name, nth, after):
+    land, c = landing(scratch), contract_for("ROUTES_SPTRANS")
+    keys = ["sptrans/routes_1.txt", "sptrans/routes_2.txt"]
+    ledger, tables = Ledger(f"{scratch}/ledger"), PathTarget(f"{scratch}/tables")
+    with monkeypatch.context() as m:
+        stop_at(m, owner, name, nth, after)
+        with pytest.raises(Stopped):
+            load_append(spark, land, keys, c, RUN, f"{scratch}/lake", tables, ledger)
+    # The restart is a later poll, and one more finds nothing to do.
+    for batch in (1, 2):
+        ingest_once(spark, listing(spark, [(k, 1, k) for k in keys]), land, f"{scratch}/lake", tables, ledger, RUN, batch)
+    assert sorted(r.ID_ROTA for r in tables.read(spark, c.target).collect()) == ["R1", "R2", "R3"]
+    assert sorted(r.ID_ROTA for r in read_lake(spark, f"{scratch}/lake", RUN, c).collect()) == ["R1", "R2", "R3"]
