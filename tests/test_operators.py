@@ -11,6 +11,7 @@ from lakeform.operators.devices import (
     device_sessions,
     low_battery_alerts,
     pagerank,
+    parsed,
     station_dwell_time,
     station_transition_counts,
 )
@@ -33,7 +34,7 @@ PINGS = [
 
 
 def pings(spark):
-    return spark.createDataFrame(PINGS, PING_SCHEMA)
+    return parsed(spark.createDataFrame(PINGS, PING_SCHEMA))
 
 
 def ts(*a):

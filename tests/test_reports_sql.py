@@ -162,11 +162,10 @@ def test_exam_deciles_within_rank_bounds(spark, data_dir):
 
 def test_station_hour_devices_within_bound(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    from lakeform.operators.devices import parsed
     from pyspark.sql import functions as F
 
     est = {(r.station, r.hour_start): (r.pings, r.devices) for r in reports.distinct_devices_per_station_hour_approx(spark, root).collect()}
-    p = parsed(reports._pings(spark, root)).where(F.col("station").isNotNull())
+    p = reports._pings(spark, root).where(F.col("station").isNotNull())
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("time")) / 3600) * 3600)
     exact = {(r.station, r.h): (r.pings, r.devices) for r in p.groupBy("station", hour.alias("h")).agg(
         F.count("*").alias("pings"), F.count_distinct("person_id").alias("devices")).collect()}
