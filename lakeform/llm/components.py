@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the label of that label, so the number of rounds grows with the logarithm
     of the longest path. Labels are kept as tables between rounds.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "edges")
+    both = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")), "labels")
     while True:
         near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))

@@ -10,11 +10,11 @@ buckets in which similar documents meet.
 In a bucket, one document, the hub, is compared with all others: a star in
 place of all pairs. The hub is the document that meets the most others over
 all buckets, which in a group of edited copies is the text they were made
-from. Links are confirmed on the full sets. Hubs that have been compared with
-their whole bucket leave it, and buckets that still hold several components
-get a new star, until no round finds a link. This is done for a third of the
-bands first and then for the others, where buckets within one component are
-skipped.
+from. Links are confirmed on the full sets. The first round takes a third of
+the bands, which joins the large groups. The next ones take all bands, skip
+buckets within one component and add a second hub, the document that meets
+the fewest others. Hubs that have been compared with their whole bucket leave
+it, and the others get new hubs, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ PERCENT = 75
 ROWS = 5
 BANDS = 48
 BINS = ROWS * BANDS
-#: Bands of the first pass, which joins large groups; buckets of the others that lie within one group are then skipped.
+#: Bands of the first round, which joins large groups; buckets that lie within one group are then skipped.
 FIRST_BANDS = 16
 FILTER_BITS = 1 << 24
 
@@ -107,37 +107,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(part[0], pa.int64()), pa.array(part[1], pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """(bucket, id, n) of the buckets that hold more than one component."""
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
-    return members.select("bucket", "id", "n").join(mixed, "bucket")
+def _members(classes: DataFrame, first: int, last: int) -> DataFrame:
+    """(bucket, id, n, component, met) of the buckets of bands ``first`` to ``last`` (excluded) that hold several components.
 
+    ``met`` counts the documents that one meets over all these buckets.
+    """
+    dealt = classes.select(F.col("first").alias("id"), "n", "component", F.explode(F.slice("bands", first + 1, last - first)).alias("bucket"))
+    mixed = dealt.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("size"))
+    shared = dealt.join(mixed.where("lo <> hi").select("bucket", "size"), "bucket")
+    # A document has at most one bucket a band, so these lists are short.
+    of_id = shared.groupBy("id", "n", "component").agg(F.sum("size").alias("met"), F.collect_list("bucket").alias("buckets"))
+    return of_id.select(F.explode("buckets").alias("bucket"), "id", "n", "component", "met")
+
+
+def _stars(members: DataFrame, both_ends: bool) -> DataFrame:
+    """The members of mixed buckets, but for each bucket's first hub, with the hubs to compare them with.
 
-def _buckets(classes: DataFrame, labels: DataFrame | None, first: int, last: int) -> DataFrame:
-    """The buckets of bands ``first`` to ``last`` (excluded) in which components still meet others."""
-    docs = classes.select(F.col("first").alias("id"), "n", F.slice("bands", first + 1, last - first).alias("bands"))
-    docs = docs.withColumn("component", F.col("id")) if labels is None else docs.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return stored(_mixed(docs.select("id", "n", "component", F.explode("bands").alias("bucket"))), "buckets")
+    The first hub, ``top``, is the member that meets the most others, then the
+    smallest id. With ``both_ends`` the one that meets the fewest is a hub too,
+    ``low``; it is likely to lie outside the large groups.
+    """
+    rank = F.struct("met", (-F.col("id")).alias("minus"), "id", "n", "component")
+    hubs = members.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.max(rank).alias("top"), (F.min(rank) if both_ends else F.max(rank)).alias("low")
+    )
+    return members.join(hubs.where("lo <> hi").select("bucket", "top", "low"), "bucket").where("id <> top.id")
 
 
-def _apart(pairs: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The pairs (id, hub) that are not in one component yet."""
-    if labels is None:
-        return pairs
-    own = labels.withColumnRenamed("component", "c1")
-    other = labels.select(F.col("id").alias("hub"), F.col("component").alias("c2"))
-    joined = pairs.join(own, "id", "left").join(other, "hub", "left")
-    return joined.where("coalesce(c1, id) <> coalesce(c2, hub)").select("id", "hub")
+def _pairs(stars: DataFrame, percent: int) -> DataFrame:
+    """(id, component, hub, hub_component): each member with its hubs of other components, if their sizes allow a link."""
+    each = stars.select("id", "n", "component", F.explode(F.array("top", "low")).alias("_h"))
+    alike = 100 * F.least("n", "_h.n") >= percent * F.greatest("n", "_h.n")
+    return each.where((F.col("component") != F.col("_h.component")) & alike).select(
+        "id", "component", F.col("_h.id").alias("hub"), F.col("_h.component").alias("hub_component")
+    ).distinct()
 
 
-def _hubs(members: DataFrame) -> DataFrame:
-    """The hub of each bucket: the member that meets the most others over all its buckets, then the smallest id."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
-    met = members.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("met"))
-    ranked = members.join(met, "id")
-    return ranked.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("id")).alias("minus"), "n")).alias("_h")).select(
-        "bucket", (-F.col("_h.minus")).alias("hub"), F.col("_h.n").alias("hub_n")
-    )
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """``rows`` with the components that ``merges`` (id, component) puts in place of their own."""
+    to = merges.select(F.col("id").alias("component"), F.col("component").alias("_to"))
+    return rows.join(to, "component", "left").withColumn("component", F.coalesce("_to", "component")).select(*rows.columns)
 
 
 def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -157,15 +166,14 @@ def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (id, hub) whose full sets are similar enough."""
-    ids = pairs.select("id").union(pairs.select(F.col("hub").alias("id"))).distinct()
-    ids = stored(ids, "ids")
+    """(a, b): the components of the pairs whose full sets are similar enough."""
+    ids = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
     sets = stored(_likely(texts, ids).join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("others")), "hub")
     shared = F.size(F.array_intersect("shingles", "others"))
     return both.withColumn("shared", shared).where(
         100 * F.col("shared") >= percent * (F.size("shingles") + F.size("others") - F.col("shared"))
-    ).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    ).select(F.col("component").alias("a"), F.col("hub_component").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,31 +188,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     described = stored(texts.mapInArrow(_describe, "id long, n long, one long, two long, bands array<long>"), "signatures")
     classes = stored(
         described.where("n > 0 and id is not null").groupBy("one", "two", "n").agg(F.min(F.struct("id", "bands")).alias("_m"))
-        .select("one", "two", "n", F.col("_m.id").alias("first"), "_m.bands"),
+        .select("one", "two", "n", F.col("_m.id").alias("first"), "_m.bands", F.col("_m.id").alias("component")),
         "classes",
     )
-    links, labels = None, None
-    for first, last in ((0, FIRST_BANDS), (FIRST_BANDS, BANDS)):
-        members = _buckets(classes, labels, first, last)
-        while True:
-            hubs = stored(_hubs(members), "hubs")
-            # A hub leaves its bucket: it has been compared with every member.
-            rest = members.join(hubs, "bucket").where("id <> hub")
-            alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
-            pairs = _apart(rest.where(alike).select("id", "hub").distinct(), labels)
-            found = stored(_confirmed(stored(pairs, "pairs"), texts, percent), "links")
-            if found.isEmpty():
-                break
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
-            members = stored(_mixed(rest.select("bucket", "id", "n").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))), "buckets")
-    of_class = classes.select("one", "two", "n", "first")
-    if labels is not None:
-        of_class = of_class.join(labels.withColumnRenamed("id", "first"), "first", "left")
-        of_class = of_class.withColumn("component", F.coalesce("component", "first"))
-    else:
-        of_class = of_class.withColumn("component", F.col("first"))
-    return described.join(of_class.select("one", "two", "n", "component"), ["one", "two", "n"], "left").select(
+    members, first, linked = _members(classes, 0, FIRST_BANDS), True, False
+    while first or linked:
+        stars = stored(_stars(members, both_ends=not first), "stars")
+        links = stored(_confirmed(stored(_pairs(stars, percent), "pairs"), texts, percent), "links")
+        # Hubs leave their bucket: they have been compared with every member.
+        members = stars.where("id <> low.id").select(*members.columns)
+        linked = not links.isEmpty()
+        if linked:
+            merges = connected_components(links)
+            classes, members = _merged(classes, merges), _merged(members, merges)
+        if first:
+            members, first, linked = members.union(_members(classes, FIRST_BANDS, BANDS)), False, True
+    of_class = classes.select("one", "two", "n", "component")
+    return described.join(of_class, ["one", "two", "n"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"),
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
