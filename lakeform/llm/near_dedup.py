@@ -12,9 +12,8 @@ place of all pairs. The hub is the document that meets the most others over
 all buckets, which in a group of edited copies is the text they were made
 from. Links are confirmed on the full sets. The first round takes a third of
 the bands, which joins the large groups. The next ones take all bands, skip
-buckets within one component and add a second hub, the document that meets
-the fewest others. Hubs that have been compared with their whole bucket leave
-it, and the others get new hubs, until a round finds no link.
+buckets within one component. Hubs that have been compared with their whole
+bucket leave it, and the others get new hubs, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -120,26 +119,21 @@ def _members(classes: DataFrame, first: int, last: int) -> DataFrame:
     return of_id.select(F.explode("buckets").alias("bucket"), "id", "n", "component", "met")
 
 
-def _stars(members: DataFrame, both_ends: bool) -> DataFrame:
-    """The members of mixed buckets, but for each bucket's first hub, with the hubs to compare them with.
+def _stars(members: DataFrame) -> DataFrame:
+    """The members of mixed buckets, each with its bucket's ``hub``, which itself is left out.
 
-    The first hub, ``top``, is the member that meets the most others, then the
-    smallest id. With ``both_ends`` the one that meets the fewest is a hub too,
-    ``low``; it is likely to lie outside the large groups.
+    The hub is the member that meets the most others, then the smallest id.
     """
     rank = F.struct("met", (-F.col("id")).alias("minus"), "id", "n", "component")
-    hubs = members.groupBy("bucket").agg(
-        F.min("component").alias("lo"), F.max("component").alias("hi"), F.max(rank).alias("top"), (F.min(rank) if both_ends else F.max(rank)).alias("low")
-    )
-    return members.join(hubs.where("lo <> hi").select("bucket", "top", "low"), "bucket").where("id <> top.id")
+    hubs = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.max(rank).alias("hub"))
+    return members.join(hubs.where("lo <> hi").select("bucket", "hub"), "bucket").where("id <> hub.id")
 
 
 def _pairs(stars: DataFrame, percent: int) -> DataFrame:
     """(id, component, hub, hub_component): each member with its hubs of other components, if their sizes allow a link."""
-    each = stars.select("id", "n", "component", F.explode(F.array("top", "low")).alias("_h"))
-    alike = 100 * F.least("n", "_h.n") >= percent * F.greatest("n", "_h.n")
-    return each.where((F.col("component") != F.col("_h.component")) & alike).select(
-        "id", "component", F.col("_h.id").alias("hub"), F.col("_h.component").alias("hub_component")
+    alike = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
+    return stars.where((F.col("component") != F.col("hub.component")) & alike).select(
+        "id", "component", F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component")
     ).distinct()
 
 
@@ -167,7 +161,7 @@ def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(a, b): the components of the pairs whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    ids = stored(pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct(), "ids")
     sets = stored(_likely(texts, ids).join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "shingles")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("others")), "hub")
     shared = F.size(F.array_intersect("shingles", "others"))
@@ -193,10 +187,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
     )
     members, first, linked = _members(classes, 0, FIRST_BANDS), True, False
     while first or linked:
-        stars = stored(_stars(members, both_ends=not first), "stars")
+        stars = stored(_stars(members), "stars")
         links = stored(_confirmed(stored(_pairs(stars, percent), "pairs"), texts, percent), "links")
         # Hubs leave their bucket: they have been compared with every member.
-        members = stars.where("id <> low.id").select(*members.columns)
+        members = stars.select(*members.columns)
         linked = not links.isEmpty()
         if linked:
             merges = connected_components(links)
