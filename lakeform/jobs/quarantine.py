@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeform.operators.conformance import quarantine
+from lakeform.operators.conformance import flag_rejects
 from lakeform.plans.contract import Contract
 from lakeform.sinks.lake import write_lake
 from lakeform.sinks.tables import TableTarget
@@ -33,17 +34,16 @@ def load_with_quarantine(
     """Append clean conformed rows to the lake and the table; quarantine the others.
 
     A row is quarantined when a numeric field's raw text is non-blank but
-    conforms to NULL; its raw values and the failing output columns go to
-    ``quarantine_table``. The split is computed once (cached) for the three
-    writes.
+    conforms to NULL; the failing output columns and the whole raw row
+    (``raw_row``) go to ``quarantine_table``. The input is conformed once, and
+    cached for the three writes.
     """
-    clean, bad = quarantine(raw, contract, run_date, keep)
-    flagged = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = flagged.drop(*keep)
+    flagged = flag_rejects(raw, contract, run_date, keep).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = flagged.where(F.size("failed") > 0).select(*keep, "failed", "raw_row")
+    rows = flagged.where(F.size("failed") == 0).drop(*keep, "failed", "raw_row")
     write_lake(rows, lake_path(lake_root, run_date, contract), contract)
     tables.append(rows, contract.target)
-    raw_copy = bad.select(*keep, "failed", *[c for c in bad.columns if c.startswith("_raw_")])
-    tables.append(raw_copy, quarantine_table)
-    report = QuarantineReport(flagged.count(), tables.read(bad.sparkSession, quarantine_table).count())
+    tables.append(bad, quarantine_table)
+    report = QuarantineReport(rows.count(), bad.count())
     flagged.unpersist()
     return report

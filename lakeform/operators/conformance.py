@@ -66,24 +66,23 @@ def reject_counts(raw: DataFrame, contract: Contract, run_date: date,
     )
 
 
-def quarantine(raw: DataFrame, contract: Contract, run_date: date,
-               keep: tuple[str, ...] = ("source_key", "line_no")) -> tuple[DataFrame, DataFrame]:
-    """Split rows into clean conformed rows and quarantined rows.
-
-    A row is quarantined when any numeric field's raw value is non-blank but
-    conforms to NULL; ``failed`` lists those output columns in contract order.
-    The quarantined frame keeps the raw values.
+def flag_rejects(raw: DataFrame, contract: Contract, run_date: date,
+                 keep: tuple[str, ...] = ("source_key", "line_no")) -> DataFrame:
+    """Conformed rows with the numeric fields that did not parse and the raw row.
+
+    ``failed`` lists, in contract order, the output columns whose raw value is
+    non-blank but conforms to NULL. ``raw_row`` holds every raw column of a row
+    with such a failure, so that it can be repaired and loaded again, and is
+    NULL for the others.
     """
-    out, pairs = with_raw(raw, contract, run_date, keep)
+    whole = raw.withColumn("raw_row", F.struct("*"))
+    out, pairs = with_raw(whole, contract, run_date, (*keep, "raw_row"))
     failed = F.filter(
         F.array(*[F.when(rejected(F.col(rc), F.col(name)), F.lit(name)) for name, rc in pairs]),
         lambda x: x.isNotNull(),
     )
-    flagged = out.withColumn("failed", failed)
-    copies = [rc for _, rc in pairs]
-    clean = flagged.where(F.size("failed") == 0).drop("failed", *copies)
-    bad = flagged.where(F.size("failed") > 0)
-    return clean, bad
+    flagged = out.withColumn("failed", failed).drop(*[rc for _, rc in pairs])
+    return flagged.withColumn("raw_row", F.when(F.size("failed") > 0, F.col("raw_row")))
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

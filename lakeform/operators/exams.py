@@ -7,6 +7,8 @@ partial aggregation, so nothing wider than one row is materialised.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -227,11 +229,14 @@ def irt_item_calibration(exams: DataFrame, items: DataFrame) -> DataFrame:
     """Item parameters estimated from every candidate's answers, next to the item bank's.
 
     Per item (area, booklet, position, language) the responses give the share
-    correct p and the point-biserial correlation r between answering it
-    correctly and the candidate's number correct in that area. They convert
-    to two-parameter normal-ogive estimates by the classical relations
-    a = r / sqrt(1 - r^2) and b = -z(p) / r, with z(p) the standard normal
-    quantile (approximated as logit(p) / 1.702). Everything is a sum over
+    correct p and the point-biserial correlation between answering it correctly
+    and the candidate's number correct in that area's other items. With z the
+    standard normal quantile of p (approximated as logit(p) / 1.702) and f(z)
+    the normal density, the biserial correlation is
+    r = point-biserial * sqrt(p (1 - p)) / f(z). It converts to two-parameter
+    normal-ogive estimates by the classical relations a = r / sqrt(1 - r^2) and
+    b = -z / r. As the number correct measures ability with some error, a comes
+    out a little low and b a little far from 0. Everything is a sum over
     responses, so the per-item state is a handful of numbers aggregated
     map-side.
     """
@@ -246,6 +251,9 @@ def irt_item_calibration(exams: DataFrame, items: DataFrame) -> DataFrame:
     )
     language = F.when((F.col("area") == "LC") & (F.col("position") <= FOREIGN_LANGUAGE_POSITIONS), F.col("lang"))
     x = (F.substring("answers", F.col("position"), 1) == F.substring("answer_key", F.col("position"), 1)).cast("double")
+    # The item itself does not count in the total that it is compared with.
+    pos = pos.withColumn("x", x).withColumn("total", F.col("total") - F.col("x"))
+    x = F.col("x")
     sums = pos.groupBy("area", "booklet", "position", language.alias("language")).agg(
         F.count("*").alias("responses"),
         F.sum(x).alias("sx"),
@@ -257,10 +265,11 @@ def irt_item_calibration(exams: DataFrame, items: DataFrame) -> DataFrame:
     p = sx / cnt
     var_t = stt / cnt - (st / cnt) * (st / cnt)
     cov = sxt / cnt - p * (st / cnt)
-    r = F.when((var_t > 0) & (p > 0) & (p < 1), cov / F.sqrt(var_t * p * (1 - p)))
-    z = F.log(p / (1 - p)) / 1.702
+    point_biserial = F.when((var_t > 0) & (p > 0) & (p < 1), cov / F.sqrt(var_t * p * (1 - p)))
+    z = F.log(F.try_divide(p, 1 - p)) / 1.702
+    r = point_biserial * F.sqrt(p * (1 - p)) * math.sqrt(2 * math.pi) * F.exp(z * z / 2)
     est = sums.select(
-        "area", "booklet", "position", "language", "responses", p.alias("p_correct"), r.alias("point_biserial"),
+        "area", "booklet", "position", "language", "responses", p.alias("p_correct"), point_biserial.alias("point_biserial"),
         F.when(F.abs(r) < 1, r / F.sqrt(1 - r * r)).alias("a_est"),
         F.when((r > 0) & (p > 0) & (p < 1), -z / r).alias("b_est"),
     )

@@ -50,7 +50,8 @@ def institution_score_rank(loans: DataFrame) -> DataFrame:
         .agg(F.count("MEDIA_NOTA_ENEM").alias("scored"), F.avg("MEDIA_NOTA_ENEM").alias("mean_score"))
         .where(F.col("scored") > 0)
     )
-    order = Window.partitionBy("year").orderBy(F.desc("mean_score"))
+    # Equal means may differ in their last bits, which depend on the order of the sum.
+    order = Window.partitionBy("year").orderBy(F.round("mean_score", 8).desc())
     return scored.withColumn("rank", F.dense_rank().over(order))
 
 

@@ -1,4 +1,4 @@
-"""Transit route snapshots: current catalog and type-2 change history.
+"""Snapshots of the transit routes.
 
 Each routes file (a landing key) is a full snapshot of the route list; its
 time is the key's first listing. Snapshot metadata is one row per file, so it
@@ -7,7 +7,7 @@ is small next to the route rows it is joined to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeform.operators.files import first_listings
@@ -29,48 +29,3 @@ def snapshot_rows(routes: DataFrame, listing: DataFrame) -> DataFrame:
         .select("source_key", "ID_ROTA", *[F.col(f"r.{a}").alias(a) for a in ATTRIBUTES])
     )
     return rows.join(snaps, "source_key")
-
-
-def routes_latest_catalog(routes: DataFrame, listing: DataFrame) -> DataFrame:
-    rows = snapshot_rows(routes, listing)
-    latest = F.max(F.struct("snapshot_time", "source_key", *ATTRIBUTES)).alias("s")
-    per_route = rows.groupBy("ID_ROTA").agg(latest)
-    # Time of the newest snapshot: a single scalar.
-    newest = rows.agg(F.max("snapshot_time")).first()[0]
-    return per_route.select(
-        "ID_ROTA",
-        *[F.col(f"s.{a}").alias(a) for a in ATTRIBUTES],
-        F.col("s.source_key").alias("snapshot_key"),
-        (F.col("s.snapshot_time") == F.lit(newest)).alias("active"),
-    )
-
-
-def routes_change_history(routes: DataFrame, listing: DataFrame) -> DataFrame:
-    rows = snapshot_rows(routes, listing)
-    snaps = rows.select("source_key", "snapshot_time").distinct()
-    order = Window.orderBy("snapshot_time", "source_key")
-    # Snapshot sequence: one row per routes file.
-    seq = snaps.select("source_key", "snapshot_time", F.row_number().over(order).alias("idx"))
-    nxt = seq.select(F.col("idx").alias("next_idx_of"), F.col("snapshot_time").alias("next_time"))
-    r = rows.join(seq.select("source_key", "idx"), "source_key")
-    w = Window.partitionBy("ID_ROTA").orderBy("idx")
-    attrs = F.struct(*ATTRIBUTES)
-    prev_attrs = F.lag(attrs).over(w)
-    starts = r.select(
-        "ID_ROTA", "idx", "snapshot_time", *ATTRIBUTES,
-        F.when(
-            (F.lag("idx").over(w) == F.col("idx") - 1) & prev_attrs.eqNullSafe(attrs), 0
-        ).otherwise(1).alias("start"),
-    )
-    versions = starts.withColumn("version", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = versions.groupBy("ID_ROTA", "version").agg(
-        F.min(F.struct("idx", "snapshot_time", *ATTRIBUTES)).alias("first"),
-        F.max("idx").alias("last_idx"),
-    )
-    out = runs.join(nxt, F.col("next_idx_of") == F.col("last_idx") + 1, "left")
-    return out.select(
-        "ID_ROTA",
-        *[F.col(f"first.{a}").alias(a) for a in ATTRIBUTES],
-        F.col("first.snapshot_time").alias("valid_from"),
-        F.col("next_time").alias("valid_to"),
-    )

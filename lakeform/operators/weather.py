@@ -21,25 +21,25 @@ MEASURES = [
 ]
 
 
-def readings(weather: DataFrame) -> DataFrame:
-    """Typed readings: station, day, hour, line_no and every measure as a double."""
+def readings(weather: DataFrame, measures: list[str]) -> DataFrame:
+    """Typed readings: station, day, hour, line_no and the measures as doubles."""
     return weather.select(
         F.get(F.split(F.col("source_key"), "_"), F.lit(3)).alias("station"),
         reading_day(F.col("DATA")).alias("day"),
         reading_hour(F.col("HORA_UTC")).alias("hour"),
         "line_no",
-        *[measure(F.col(m)).alias(m) for m in MEASURES],
+        *[measure(F.col(m)).alias(m) for m in measures],
     ).where(F.col("day").isNotNull() & F.col("hour").isNotNull())
 
 
-def hourly(weather: DataFrame) -> DataFrame:
-    """One reading per station, day and hour (greatest line number), with the row count."""
-    r = readings(weather)
-    best = F.max(F.struct("line_no", *MEASURES)).alias("r")
+def hourly(weather: DataFrame, *measures: str) -> DataFrame:
+    """One reading per station, day and hour (greatest line number), with the row count; only ``measures`` are read."""
+    r = readings(weather, list(measures))
+    best = F.max(F.struct("line_no", *measures)).alias("r")
     g = r.groupBy("station", "day", "hour").agg(best, F.count("*").alias("rows"))
     return g.select(
         "station", "day", "hour", "rows",
-        *[F.col(f"r.{m}").alias(m) for m in MEASURES],
+        *[F.col(f"r.{m}").alias(m) for m in measures],
     )
 
 
@@ -50,7 +50,7 @@ def _hour_ts():
 
 
 def weather_daily_summary(weather: DataFrame) -> DataFrame:
-    h = hourly(weather)
+    h = hourly(weather, "PRECIPTACAO_TOTAL", "TEMPERATURA_MAX", "TEMPERATURA_MIN", "UMIDADE_RELATIVA_AR")
     return h.groupBy("station", "day").agg(
         F.count("*").cast("int").alias("hours"),
         F.sum("PRECIPTACAO_TOTAL").alias("rain_mm"),
@@ -61,7 +61,7 @@ def weather_daily_summary(weather: DataFrame) -> DataFrame:
 
 
 def weather_missing_hours(weather: DataFrame) -> DataFrame:
-    h = hourly(weather)
+    h = hourly(weather, *MEASURES)
     empty = F.lit(True)
     for m in MEASURES:
         empty = empty & F.col(m).isNull()
@@ -89,7 +89,7 @@ def weather_rolling_precip_24h(weather: DataFrame) -> DataFrame:
     day lie within that day and the one before), so a station with years of
     readings never becomes one task.
     """
-    h = hourly(weather).withColumn("hour_ts", _hour_ts()).select("station", "day", "hour_ts", "PRECIPTACAO_TOTAL")
+    h = hourly(weather, "PRECIPTACAO_TOTAL").withColumn("hour_ts", _hour_ts()).select("station", "day", "hour_ts", "PRECIPTACAO_TOTAL")
     own = h.withColumn("frame_day", F.col("day")).withColumn("own", F.lit(True))
     context = h.withColumn("frame_day", F.date_add(F.col("day"), 1)).withColumn("own", F.lit(False))
     secs = F.unix_seconds(F.col("hour_ts"))
@@ -104,7 +104,7 @@ def weather_rolling_precip_24h(weather: DataFrame) -> DataFrame:
 
 
 def weather_temperature_anomalies(weather: DataFrame, z_limit: float = 3.0) -> DataFrame:
-    h = hourly(weather).withColumn("hour_ts", _hour_ts()).where(F.col("TEMPERATURA_MAX").isNotNull())
+    h = hourly(weather, "TEMPERATURA_MAX").withColumn("hour_ts", _hour_ts()).where(F.col("TEMPERATURA_MAX").isNotNull())
     w = Window.partitionBy("station", F.trunc("day", "month"))
     t = F.col("TEMPERATURA_MAX")
     stats = h.select(

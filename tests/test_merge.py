@@ -60,6 +60,8 @@ def test_quarantine_law(spark, scratch):
     assert rep.clean_rows + rep.quarantined_rows == 4
     q = {r.line_no: r.failed for r in tables.read(spark, "Q").collect()}
     assert q == {3: ["ANO_PROCESSO_SELETIVO"], 4: ["RENDA_FAMILIAR_MENSAL_BRUTA", "COD_CONCEITO"]}
+    repaired = tables.read(spark, "Q").where("line_no = 3").select("raw_row.*")
+    assert repaired.first() == raw.where("line_no = 3").first()
     assert tables.read(spark, "FIES").count() == 2
     assert read_lake(spark, f"{scratch}/lake", RUN, c).count() == 2
 

@@ -129,7 +129,7 @@ def test_irt_estimates_match_direct_computation(spark, data_dir):
             total = sum(ans[i] == key[i] for i in range(n))
             for i in range(n):
                 lang = row["COD_LINGUAGEM_PROVA"] if area == "LC" and i < 5 else None
-                per_item.setdefault((area, booklet, i + 1, lang), []).append((float(ans[i] == key[i]), float(total)))
+                per_item.setdefault((area, booklet, i + 1, lang), []).append((float(ans[i] == key[i]), float(total - (ans[i] == key[i]))))
     assert set(per_item) == set(out)
     for item, pairs in per_item.items():
         x, t = np.array(pairs).T
