@@ -53,7 +53,7 @@ class _Element:
 
 
 class PageParser(HTMLParser):
-    """Collects a page's text blocks, each with the hashes of the subtrees around it, and all subtree hashes outside articles."""
+    """Collects a page's text blocks, those outside articles with the hashes of the subtrees around them, and all subtree hashes outside articles."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -78,8 +78,9 @@ class PageParser(HTMLParser):
         if not top.article and top.tag not in ("html", "body"):
             name = int.from_bytes(own, "little", signed=True)
             self.subtrees.add(name)
-            for block in self.blocks[top.blocks_from :]:
-                block[2].append(name)
+            for _, article, around in self.blocks[top.blocks_from :]:
+                if not article:
+                    around.append(name)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for k in range(len(self.stack) - 1, 0, -1):
@@ -110,8 +111,7 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         top = self.stack[-1]
-        if not top.article:
-            top.digest.update(data.encode("utf-8", "replace"))
+        top.digest.update(data.encode("utf-8", "replace"))
         if not top.dropped:
             self.text.append(data)
 

@@ -41,6 +41,12 @@ def test_templates_go_and_articles_stay(spark):
     assert got[43].startswith("cut")
 
 
+def test_articles_inside_other_elements_stay(spark):
+    rows = [(k, f"http://a.test/{k}", f"<div id=page><article><h1>Title {k}</h1><p>one {k}<p>two {k}</article></div>") for k in range(12)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {k: f"Title {k}\none {k}\ntwo {k}" for k in range(12)}
+
+
 def test_sequences_hold_no_conflict(spark):
     rows = [(k, None if k % 50 == 0 else "hot" if k % 3 else f"s{k % 11}", (k * 37) % 300, k % 40) for k in range(600)] + [(600, "s", 1000, 999), (600, "s", 1000, 999)]
     measured = spark.createDataFrame(rows, "id long, source string, n_words long, copies long")
