@@ -35,9 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that good, poor and toxic text have their target shares."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rates = mixing.mix(docs, mixing.labelled_domains(docs, labels)).select("doc_id", "copies").distinct()
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(rates.where("copies > 0"), "doc_id").select(*docs.columns, times.alias("_time")).select(*docs.columns)
+    return mixing.mixed_documents(docs, mixing.labelled_domains(docs, labels))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

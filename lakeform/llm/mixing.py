@@ -10,7 +10,7 @@ a step needs one sum per domain over all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -79,20 +79,26 @@ def train(labelled: DataFrame, most: int = MAX_LABELLED) -> DomainModel:
     return DomainModel(domains, weights.astype(np.float32), np.log([sizes[d] / sum(sizes.values()) for d in domains]))
 
 
-def domain_shares(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_tokens, p): words of each document and its probability for each domain; without words, the prior."""
+def domain_shares(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text", carried: Sequence[str] = ()) -> DataFrame:
+    """(id, n_tokens, p): words of each document and its probability for each domain; without words, the prior.
+
+    The columns ``carried`` follow as ``c0``, ``c1`` and so on.
+    """
+    own = [f"c{k}" for k in range(len(carried))]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.text_blocks(batch.column("text")):
                 p = model.posteriors(block)
+                part = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(block.first, len(block)), pa.array(np.diff(ta.words(block).first).astype(np.int64)), pa.array(list(p), pa.list_(pa.float64()))],
-                    ["id", "n_tokens", "p"],
+                    [part.column("id"), pa.array(np.diff(ta.words(block).first).astype(np.int64)), pa.array(list(p), pa.list_(pa.float64())), *(part.column(c) for c in own)],
+                    ["id", "n_tokens", "p", *own],
                 )
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(judge, f"id {dict(rows.dtypes)['id']}, n_tokens long, p array<double>")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.col(c).alias(k) for c, k in zip(carried, own)])
+    kinds = dict(rows.dtypes)
+    return rows.mapInArrow(judge, ", ".join([f"id {kinds['id']}", "n_tokens long", "p array<double>", *(f"{k} {kinds[k]}" for k in own)]))
 
 
 def fit_rates(shares: DataFrame, domains: list[str], targets: dict[str, float]) -> DataFrame:
@@ -132,9 +138,9 @@ def fit_rates(shares: DataFrame, domains: list[str], targets: dict[str, float])
     return shares.withColumn("rate", rate)
 
 
-def copies(rate: Column, id_col: Column) -> Column:
-    """How many times a document occurs: its rate, rounded up or down by a draw that depends on its id."""
-    draw = F.pmod(F.xxhash64(F.lit("draw"), id_col), F.lit(1 << 30)) / float(1 << 30)
+def copies(rate: Column, *key: Column) -> Column:
+    """How many times a document occurs: its rate, rounded up or down by a draw that depends on its key."""
+    draw = F.pmod(F.xxhash64(F.lit("draw"), *key), F.lit(1 << 30)) / float(1 << 30)
     return F.when(F.abs(rate - 1) <= NEAR_ONE, 1).otherwise(F.floor(rate + draw)).cast("int")
 
 
@@ -158,6 +164,20 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     )
 
 
+def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+    """``docs`` with every row as often as its rate says.
+
+    Rows are carried through the computation and not found again by their id,
+    so a row with a NULL id is mixed like any other; its text decides its draw.
+    """
+    model = train(labelled)
+    rated = fit_rates(stored(domain_shares(docs, model, carried=docs.columns), "shares"), model.domains, targets)
+    text = F.col(f"c{docs.columns.index('text')}")
+    times = copies(F.col("rate"), F.col("id"), F.when(F.col("id").isNull(), text))
+    own = [F.col(f"c{k}").alias(c) for k, c in enumerate(docs.columns)]
+    return rated.withColumn("_copies", times).where("_copies > 0").select(*own, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_time")).select(*docs.columns)
+
+
 def document_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rates of the ``documents`` table, with domains learned from the ``labels`` table."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

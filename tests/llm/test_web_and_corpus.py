@@ -1,6 +1,6 @@
 """Pages, addresses, mixing, packing and the whole corpus pipeline on small invented rows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import corpus_pipeline
 from pyspark.sql import functions as F
@@ -97,3 +97,10 @@ def test_pipeline_on_few_rows(spark, scratch):
 def test_missing_labels_leave_documents_alone(spark, documents):
     none = spark.createDataFrame([], "label string, text string")
     assert {r["copies"] for r in mixing.mix(documents([(1, "a b"), (2, None)]), none).collect()} == {1}
+
+
+def test_mixing_keeps_documents_without_an_id(spark, documents, scratch):
+    rows = [(k if k % 3 else None, " ".join(f"word{(k + i) % 50}" for i in range(30))) for k in range(40)]
+    spark.createDataFrame([(k, 1, 0) for k in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    mixed = corpus_pipeline.mix_domains(spark, documents(rows), scratch).select("doc_id", "text").collect()
+    assert Counter(map(tuple, mixed)) == Counter(rows)
