@@ -1,11 +1,12 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Each element that lies outside an article is hashed with all it holds. Spark
-counts on how many pages of a host a hash occurs; subtrees found on many are
-the site's template and are deleted. Elements whose kind or name says that they
-are no text (menus, adverts, forms) go in any case, since small sites repeat
-too little to tell. If a page marks its article, only the article counts, and
-nothing inside it is taken for a template: an article may be published twice.
+Each element is hashed with all it holds. Spark counts on how many pages of a
+host a hash occurs; subtrees found on many of them, and on a fair share of all,
+are the site's template and are deleted. Copies of a page count as one, so a
+text published at several addresses is no template. Elements whose kind or name
+says that they are no text (menus, adverts, forms) go in any case, since small
+sites repeat too little to tell. If a page marks its article, only the article
+counts, and nothing inside it is taken for a template.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from lakeform.llm.storage import stored
 from lakeform.llm.url_filter import host
 
-#: A subtree on this many pages of a host belongs to its template.
+#: A subtree on this many different pages of a host belongs to its template,
 TEMPLATE_PAGES = 10
+#: if these are at least this share of the host's pages.
+TEMPLATE_SHARE = 0.2
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set(
@@ -44,43 +47,66 @@ _CLOSES = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt",
 _SCOPE = {"p": {"table", "td", "article", "main", "nav", "footer", "header", "aside", "div", "section"}, "li": {"ul", "ol"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 
 
+class _Part:
+    """A page or an article, without the articles inside it."""
+
+    __slots__ = ("article", "edition", "filled", "subtrees")
+
+    def __init__(self, article: bool):
+        self.article, self.edition, self.filled = article, 0, False
+        self.subtrees: set[int] = set()
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "digest", "blocks_from")
+    __slots__ = ("tag", "dropped", "part", "digest", "blocks_from")
 
-    def __init__(self, tag: str, dropped: bool, article: bool, blocks_from: int):
-        self.tag, self.dropped, self.article, self.blocks_from = tag, dropped, article, blocks_from
+    def __init__(self, tag: str, dropped: bool, part: _Part, blocks_from: int):
+        self.tag, self.dropped, self.part, self.blocks_from = tag, dropped, part, blocks_from
         self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
 
+    def name(self) -> int:
+        return int.from_bytes(self.digest.digest(), "little", signed=True)
+
 
 class PageParser(HTMLParser):
-    """Collects a page's text blocks, those outside articles with the hashes of the subtrees around them, and all subtree hashes outside articles."""
+    """Collects a page's text blocks, each with its part of the page and the hashes of the subtrees around it in that part.
+
+    Dropped elements are left out of the hashes, so parts with the same hash
+    (``edition``) hold the same subtrees.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[_Element] = [_Element("", False, False, 0)]
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.parts = [_Part(False)]
+        self.stack: list[_Element] = [_Element("", False, self.parts[0], 0)]
+        self.blocks: list[tuple[str, _Part, list[int]]] = []
         self.text: list[str] = []
-        self.subtrees: set[int] = set()
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((text, self.stack[-1].article, []))
+            part = self.stack[-1].part
+            part.filled = True
+            self.blocks.append((text, part, []))
 
     def _close(self) -> None:
         top = self.stack[-1]
         if top.tag in BLOCKS:
             self._flush()
         self.stack.pop()
-        own = top.digest.digest()
-        self.stack[-1].digest.update(own)
-        if not top.article and top.tag not in ("html", "body"):
-            name = int.from_bytes(own, "little", signed=True)
-            self.subtrees.add(name)
-            for _, article, around in self.blocks[top.blocks_from :]:
-                if not article:
+        if top.dropped:
+            return
+        self.stack[-1].digest.update(top.digest.digest())
+        if top.part is not self.stack[-1].part:
+            top.part.edition = top.name()
+        elif top.tag not in ("html", "body") and not top.part.article:
+            # The last bit tells articles from what is around them: each has a template of its own.
+            name = top.name() & ~1 | top.part.article
+            for _, part, around in self.blocks[top.blocks_from :]:
+                if part is top.part:
                     around.append(name)
+                    part.subtrees.add(name)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for k in range(len(self.stack) - 1, 0, -1):
@@ -98,7 +124,9 @@ class PageParser(HTMLParser):
         above = self.stack[-1]
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
         dropped = above.dropped or tag in DROPPED or (tag not in ARTICLE and tag not in ("html", "body") and bool(named & DROPPED_NAMES))
-        self.stack.append(_Element(tag, dropped, not dropped and (above.article or tag in ARTICLE), len(self.blocks)))
+        if tag in ARTICLE and not dropped:
+            self.parts.append(_Part(True))
+        self.stack.append(_Element(tag, dropped, self.parts[-1] if tag in ARTICLE and not dropped else above.part, len(self.blocks)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,8 +139,8 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         top = self.stack[-1]
-        top.digest.update(data.encode("utf-8", "replace"))
         if not top.dropped:
+            top.digest.update(data.encode("utf-8", "replace"))
             self.text.append(data)
 
     def finish(self) -> None:
@@ -120,34 +148,49 @@ class PageParser(HTMLParser):
         while len(self.stack) > 1:
             self._close()
         self._flush()
+        self.parts[0].edition = self.stack[0].name()
 
 
-def parse(html: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
-    """The blocks that may be main text, each with its subtrees, and all subtrees outside articles."""
+def parse(html: str) -> tuple[list[tuple[str, list[int]]], list[_Part]]:
+    """The blocks that may be main text, each with its subtrees, and the parts of the page that hold text of their own."""
     page = PageParser()
     page.feed(html)
     page.finish()
-    marked = any(article for _, article, _ in page.blocks)
-    return [(text, around) for text, article, around in page.blocks if article or not marked], sorted(page.subtrees)
+    marked = any(part.article for _, part, _ in page.blocks)
+    return [(text, around) for text, part, around in page.blocks if part.article or not marked], [p for p in page.parts if p.filled]
 
 
-_PARSED = "k1 long, k2 long, host string, blocks array<struct<text:string,around:array<long>>>, subtrees array<long>"
+_PARSED = "k1 long, k2 long, host string, blocks array<struct<text:string,around:array<long>>>, parts array<struct<article:boolean,edition:long,subtrees:array<long>>>"
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    part_kind = pa.list_(pa.struct([("article", pa.bool_()), ("edition", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
     for batch in batches:
         for lo in range(0, len(batch), 256):
             part = batch.slice(lo, 256)
             pages = [parse(h or "") for h in part.column("html").to_pylist()]
             blocks = pa.array([[{"text": t, "around": a} for t, a in blocks] for blocks, _ in pages], kind)
+            parts = pa.array([[{"article": p.article, "edition": p.edition, "subtrees": sorted(p.subtrees)} for p in found] for _, found in pages], part_kind)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in part.schema.names if c != "html"), blocks, pa.array([s for _, s in pages], pa.list_(pa.int64()))],
-                [*(c for c in part.schema.names if c != "html"), "blocks", "subtrees"],
+                [*(part.column(c) for c in part.schema.names if c != "html"), blocks, parts],
+                [*(c for c in part.schema.names if c != "html"), "blocks", "parts"],
             )
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, url_col: str = "url", html_col: str = "html") -> DataFrame:
+def _template(outline: DataFrame, least: int, share: float) -> DataFrame:
+    """(host, subtree): what many of a host's different pages repeat, or many of its articles."""
+    parts = outline.select("host", F.explode("parts").alias("part")).select("host", "part.*")
+    different = parts.groupBy("host", "article", "edition").agg(F.first("subtrees").alias("subtrees"))
+    different = stored(different.select("host", "article", "subtrees"), "parts")
+    found = different.select("host", "article", F.explode("subtrees").alias("subtree")).groupBy("host", "article", "subtree").agg(F.count(F.lit(1)).alias("n"))
+    sizes = different.groupBy("host", "article").agg(F.count(F.lit(1)).alias("of"))
+    return found.where(F.col("n") >= least).join(sizes, ["host", "article"]).where(F.col("n") >= share * F.col("of")).select("host", "subtree")
+
+
+def extract_text(
+    pages: DataFrame, template_pages: int = TEMPLATE_PAGES, url_col: str = "url", html_col: str = "html", template_share: float = TEMPLATE_SHARE
+) -> DataFrame:
     """``pages`` without ``html_col``, with the main text as ``text``; a column of that name is replaced.
 
     Blocks are joined by one line feed in page order, white space inside a
@@ -165,14 +208,12 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, url_col
     # Pages are parsed once for the hashes, which are few, and once more for the texts, so no text is stored in between.
     outline = stored(
         keyed.select("k1", "k2", "host", "html").mapInArrow(_parsed, _PARSED)
-        .select("k1", "k2", "host", "subtrees", F.array_distinct(F.flatten("blocks.around")).alias("around")),
+        .select("k1", "k2", "host", "parts"),
         "outline",
     )
-    template = (
-        outline.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= template_pages).select("host", "subtree")
-    )
-    around = outline.select("k1", "k2", "host", F.explode("around").alias("subtree"))
+    # Stored, so that its size is known: it is small and then needs no shuffle of the subtrees.
+    template = stored(_template(outline, template_pages, template_share), "template")
+    around = outline.select("k1", "k2", "host", F.explode(F.flatten("parts.subtrees")).alias("subtree"))
     hits = around.join(template, ["host", "subtree"]).groupBy("k1", "k2").agg(F.collect_set("subtree").alias("gone"))
     parsed = keyed.mapInArrow(_parsed, schema)
     left = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("gone", F.array().cast("array<bigint>"))))

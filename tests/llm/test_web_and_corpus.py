@@ -47,6 +47,15 @@ def test_articles_inside_other_elements_stay(spark):
     assert {r["page_id"]: r["text"] for r in got} == {k: f"Title {k}\none {k}\ntwo {k}" for k in range(12)}
 
 
+def test_only_what_much_of_a_site_repeats_is_template(spark):
+    site = "<div>Our site</div>"
+    rows = [(k, f"http://a.test/{k}", f"{site}{'<h2>Summary</h2>' if k < 12 else ''}<p>text {k}") for k in range(100)]
+    rows += [(100 + k, f"http://a.test/copy/{k}", f"<head><link href={k}></head>{site}<h1>Title</h1><p>printed often") for k in range(30)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [got[k] for k in range(100)] == [f"Summary\ntext {k}" if k < 12 else f"text {k}" for k in range(100)]
+    assert {got[100 + k] for k in range(30)} == {"Title\nprinted often"}
+
+
 def test_sequences_hold_no_conflict(spark):
     rows = [(k, None if k % 50 == 0 else "hot" if k % 3 else f"s{k % 11}", (k * 37) % 300, k % 40) for k in range(600)] + [(600, "s", 1000, 999), (600, "s", 1000, 999)]
     measured = spark.createDataFrame(rows, "id long, source string, n_words long, copies long")
