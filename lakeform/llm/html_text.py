@@ -6,7 +6,7 @@ are the site's template and are deleted. Copies of a page count as one, so a
 text published at several addresses is no template. Elements whose kind or name
 says that they are no text (menus, adverts, forms) go in any case, since small
 sites repeat too little to tell. If a page marks its article, only the article
-counts, and nothing inside it is taken for a template.
+counts; what many different articles of a host repeat is template as well.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ class PageParser(HTMLParser):
         self.stack[-1].digest.update(top.digest.digest())
         if top.part is not self.stack[-1].part:
             top.part.edition = top.name()
-        elif top.tag not in ("html", "body") and not top.part.article:
+        elif top.tag not in ("html", "body"):
             # The last bit tells articles from what is around them: each has a template of its own.
             name = top.name() & ~1 | top.part.article
             for _, part, around in self.blocks[top.blocks_from :]:

@@ -56,6 +56,14 @@ def test_only_what_much_of_a_site_repeats_is_template(spark):
     assert {got[100 + k] for k in range(30)} == {"Title\nprinted often"}
 
 
+def test_notices_go_from_articles_and_republished_articles_stay(spark):
+    notice = "<div><p>Read our terms</div>"
+    rows = [(k, f"http://a.test/{k}", f"<main><article><h1>Title {k}</h1><p>text {k}</p>{notice}</article></main>") for k in range(12)]
+    rows += [(20 + k, f"http://a.test/again/{k}", f"<main><p>Page {k}</p><article><p>printed often</p>{notice}</article></main>") for k in range(12)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {k: f"Title {k}\ntext {k}" for k in range(12)} | {20 + k: f"Page {k}\nprinted often" for k in range(12)}
+
+
 def test_sequences_hold_no_conflict(spark):
     rows = [(k, None if k % 50 == 0 else "hot" if k % 3 else f"s{k % 11}", (k * 37) % 300, k % 40) for k in range(600)] + [(600, "s", 1000, 999), (600, "s", 1000, 999)]
     measured = spark.createDataFrame(rows, "id long, source string, n_words long, copies long")
