@@ -13,7 +13,10 @@ all buckets, which in a group of edited copies is the text they were made
 from. Links are confirmed on the full sets. The first round takes a third of
 the bands, which joins the large groups. The next ones take all bands, skip
 buckets within one component. Hubs that have been compared with their whole
-bucket leave it, and the others get new hubs, until a round finds no link.
+bucket leave it, and the others get new hubs, until a round finds no link. Then
+all pairs that are left are compared, those of different components that share
+a bucket, so documents that are alike are linked whatever else their buckets
+hold. Most of these pairs are not alike, and a bitmap of each set tells so.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeform.llm import text_arrays as ta
@@ -37,6 +40,8 @@ BINS = ROWS * BANDS
 #: Bands of the first round, which joins large groups; buckets that lie within one group are then skipped.
 FIRST_BANDS = 16
 FILTER_BITS = 1 << 24
+#: Slots of the bitmap that tells most unlike sets apart.
+OUTLINE_BITS = 1 << 12
 
 #: For each bin, the order in which it looks for a filled one to borrow from.
 _ORDER = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -137,6 +142,38 @@ def _pairs(stars: DataFrame, percent: int) -> DataFrame:
     ).distinct()
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set, which of ``OUTLINE_BITS`` slots its hashes take, as 64-bit words."""
+    for batch in batches:
+        rows = []
+        for s in shingle_sets(batch.column("text")):
+            taken = np.zeros(OUTLINE_BITS, np.uint8)
+            taken[(ta.mix(s) % np.uint64(OUTLINE_BITS)).astype(np.int64)] = 1
+            rows.append(np.packbits(taken).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "outline"])
+
+
+def _left_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(id, component, hub, hub_component): all pairs of ``members`` that share a bucket, lie in different components and may be alike.
+
+    Each slot that only one of two sets takes is a shingle that they don't
+    share. So no pair is left out that has ``percent`` of its union in common.
+    """
+    one = members.select("bucket", "id", "n", "component")
+    other = members.select("bucket", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))
+    alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
+    pairs = stored(one.join(other, "bucket").where((F.col("component") < F.col("hub_component")) & alike).drop("bucket").distinct(), "left-pairs")
+    ids = stored(pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct(), "ids")
+    outlines = stored(_likely(texts, ids).join(ids, "id", "left_semi").mapInArrow(_outlines, "id long, outline array<long>").dropDuplicates(["id"]), "outlines")
+    both = pairs.join(outlines, "id").join(outlines.select(F.col("id").alias("hub"), F.col("outline").alias("others")), "hub")
+
+    def only(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
+
+    most = F.least(F.col("n") - only("outline", "others"), F.col("hub_n") - only("others", "outline"))
+    return both.where(100 * most >= percent * (F.col("n") + F.col("hub_n") - most)).select("id", "component", "hub", "hub_component")
+
+
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """``rows`` with the components that ``merges`` (id, component) puts in place of their own."""
     to = merges.select(F.col("id").alias("component"), F.col("component").alias("_to"))
@@ -197,6 +234,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
             classes, members = _merged(classes, merges), _merged(members, merges)
         if first:
             members, first, linked = members.union(_members(classes, FIRST_BANDS, BANDS)), False, True
+    links = stored(_confirmed(stored(_left_pairs(members, texts, percent), "pairs"), texts, percent), "links")
+    if not links.isEmpty():
+        classes = _merged(classes, connected_components(links))
     of_class = classes.select("one", "two", "n", "component")
     return described.join(of_class, ["one", "two", "n"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
