@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from lakeform.llm import vector_codes
+from lakeform.llm import vector_codes, vector_search, whitening
 
 NAN, INF = float("nan"), float("inf")
 SCHEMA = "vec_id long, embedding array<float>, label int, vector string, id string, n int"
@@ -60,3 +60,78 @@ def test_codes_of_an_empty_table(spark):
 def test_too_large_components_are_refused():
     with pytest.raises(ValueError):
         vector_codes.whole_numbers(np.array([1e30]), 4096)
+
+
+def neighbours(vectors, every=50, nearest=5):
+    """Brute force over all vectors that are not zero."""
+    x = vectors.astype(float)
+    length = np.sqrt((x**2).sum(1))
+    out = {}
+    for q in range(0, len(x), every):
+        if length[q]:
+            others = [k for k in range(len(x)) if k != q and length[k]]
+            score = {k: (x[q] * x[k]).sum() / (length[q] * length[k]) for k in others}
+            out[q] = [(k, score[k]) for k in sorted(others, key=lambda k: (-score[k], k))[:nearest]]
+    return out
+
+
+@pytest.mark.parametrize("n, spread", [(3000, 0.3), (3000, 50.0), (300, 0.3), (4, 0.3)])
+def test_neighbours_match_brute_force(spark, n, spread):
+    vectors = clouds(n, 40, spread=spread)
+    vectors[1] = 0
+    vectors[n // 2 : n // 2 + n // 3] = vectors[2]  # a third of all rows are copies
+    df = table(spark, vectors)
+    got = {}
+    for r in vector_search.nearest_vectors(df, df.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        assert r["rank"] == len(got[r.query_id])
+    want = neighbours(vectors)
+    assert got.keys() == want.keys() and all(len(got[q]) == len(want[q]) for q in want)
+    pairs = {(q, k): s for q, near in want.items() for k, s in near}
+    found = {(q, k): s for q, near in got.items() for k, s in near}
+    assert all(abs(found[p] - pairs[p]) < 1e-12 for p in found.keys() & pairs.keys())
+    assert len(found.keys() & pairs.keys()) >= 0.95 * len(pairs)
+
+
+def test_no_neighbours_in_an_empty_table(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert vector_search.nearest_vectors(empty, empty).count() == 0
+
+
+def test_partial_distances_give_up_most_candidates():
+    """On vectors without shape, few pairs survive, and the nearest do."""
+    x = np.random.default_rng(5).standard_normal((4000, 128))
+    x = (x / np.sqrt((x**2).sum(1, keepdims=True))).astype(np.float32)
+    distance = 2 - 2 * x[:50] @ x.T
+    bound = np.partition(distance, 5, axis=1)[:, 5]
+    query, candidate = vector_search.survivors(x[:50], np.split(x, 8, axis=1), bound)
+    assert (np.bincount(query, minlength=50) == 6).mean() > 0.9 and (np.bincount(query, minlength=50) <= 6).all()
+
+
+@pytest.mark.parametrize("n, width, copies", [(2000, 60, 0), (2000, 20, 700), (30, 60, 0)])
+def test_whitening_matches_an_eigendecomposition(spark, n, width, copies):
+    vectors = clouds(n, width, spread=2.0)
+    vectors[n - copies :] = vectors[0]
+    x = np.floor(64 * vectors.astype(float)).astype(np.int64) + 1_000_000
+    sums = x.sum(0)
+    centred = x - sums / n
+    values, basis = np.linalg.eigh(centred.T @ centred / n)
+    values, basis = values[::-1], basis[:, ::-1]
+    wanted = min(32, int((values > 1e-9 * values[0]).sum()))
+    rows = whitening.whitened(table(spark, vectors)).collect()
+    assert len(rows) == n * wanted
+    got = np.zeros((n, wanted))
+    for r in rows:
+        got[r.vec_id, r.component - 1] = r.whitened
+        assert r.n == n and r.identity_error < 1e-9
+        assert abs(r.explained / (values[r.component - 1] / values.sum()) - 1) < 1e-9
+    deviation = ((n * x - sums) ** 2).sum(1)
+    assert all(r.deviation == deviation[r.vec_id] for r in rows)
+    want = centred @ basis[:, :wanted] / np.sqrt(values[:wanted])
+    assert np.abs(got - want * np.sign((got * want).sum(0))).max() < 1e-6
+
+
+@pytest.mark.parametrize("n", [0, 1, 7])
+def test_nothing_to_whiten(spark, n):
+    rows = [(k, [1.0, 2.0], 1, None, None, None) for k in range(n)]
+    assert whitening.whitened(spark.createDataFrame(rows, SCHEMA)).count() == 0
