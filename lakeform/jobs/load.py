@@ -190,7 +190,7 @@ def load_append(
     if ledger is not None:
         failed = LoadReport(contract.target, failed=report.failed)
         ledger.record_rows(spark, failed.ledger_rows("lake", batch_id, run_date))
-        ledger.finish_staged(spark, list(report.loaded), batch_id)
+        ledger.finish_staged(spark, list(report.loaded), batch_id, tables.finish)
         finished = ledger.done_sinks(spark, list(report.loaded))
     for sink in ("lake", "table"):
         pending = {k: n for k, n in report.loaded.items() if (k, sink) not in finished}
@@ -209,17 +209,18 @@ def load_replace(
     tables: TableTarget,
     ledger: Ledger | None = None,
     batch_id: int = 0,
+    holds: str | None = None,
 ) -> LoadReport:
     """Replace a warehouse table with the rows of one file.
 
     The rows are checkpointed first, so a file that fails to read leaves the
-    current table in place.
+    current table in place. ``holds`` is noted with the table.
     """
     report = conform_files(spark, landing_root, [key], contract, run_date)
     if report.frame is not None:
         rows = materialize(_rows(report.frame))
         report.loaded[key] = rows.count()
-        tables.replace(rows, contract.target)
+        tables.replace(rows, contract.target, holds)
         report.frame = rows
     if ledger is not None:
         ledger.record_rows(spark, report.ledger_rows("table", batch_id, run_date))

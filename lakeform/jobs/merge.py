@@ -2,14 +2,18 @@
 
 Each merge reads the stored table, combines it with the rows of files not
 yet merged (the ledger remembers merged files, so running again with the same
-input changes nothing), checkpoints the result and replaces the table. The
-merge functions are order-independent (upsert) or applied in snapshot time
-order (history), so batches may be of any size.
+input changes nothing), checkpoints the result and replaces the table. Upserts
+take files in any order. A history is rebuilt from the earliest new snapshot on.
+
+A merge is announced in the ledger before it replaces the table, and the table
+notes the merge's name. So after a stop between the two, the next run knows
+whether the files are in.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +23,23 @@ from lakeform.sinks.ledger import Ledger
 from lakeform.sinks.tables import TableTarget, materialize
 
 
-def _new_files(spark: SparkSession, rows: DataFrame, ledger: Ledger, table: str) -> list[str]:
-    keys = [r.source_key for r in rows.select("source_key").distinct().collect()]
-    done = {k for k, sink in ledger.done_sinks(spark, keys) if sink == table}
-    return sorted(k for k in keys if k not in done)
+def _new_files(spark: SparkSession, keys: list[str], tables: TableTarget, table: str, ledger: Ledger) -> list[str]:
+    """Those of ``keys`` that are not merged into ``table``, after recording a merge that a stop left unrecorded."""
+    led = ledger.read(spark).where((F.col("sink") == table) & F.col("object_key").isin(keys))
+    seen = led.select("object_key", "status", "message", "batch_id", "run_date").collect()
+    done = {r.object_key for r in seen if r.status == "loaded"}
+    held = tables.holds(spark, table)
+    unrecorded = {r.object_key: r for r in seen if r.status == "staged" and r.message == held and r.object_key not in done}
+    ledger.record_rows(spark, [(k, table, table, "loaded", None, r.batch_id, r.run_date, None) for k, r in unrecorded.items()])
+    return sorted(set(keys) - done - unrecorded.keys())
+
+
+def _replace_merged(spark: SparkSession, merged: DataFrame, files: list[str], tables: TableTarget, table: str,
+                    ledger: Ledger, run_date: date, batch_id: int) -> None:
+    name, stamp = f"merge-{uuid.uuid4().hex}", run_date.isoformat()
+    ledger.record_rows(spark, [(k, table, table, "staged", None, batch_id, stamp, name) for k in files])
+    tables.replace(merged, table, name)
+    ledger.record_rows(spark, [(k, table, table, "loaded", None, batch_id, stamp, None) for k in files])
 
 
 def upsert_files(
@@ -41,13 +58,13 @@ def upsert_files(
     ``rows`` carries ``source_key`` (the file); every stored row keeps a
     ``versions`` count of the rows merged for its key.
     """
-    files = _new_files(spark, rows, ledger, table)
+    listed = [r.source_key for r in rows.select("source_key").distinct().collect()]
+    files = _new_files(spark, listed, tables, table, ledger)
     if files:
         current = tables.read(spark, table) if tables.exists(spark, table) else None
         updates = rows.where(F.col("source_key").isin(files))
         merged = materialize(merge_latest(current, updates, keys, order))
-        tables.replace(merged, table)
-        ledger.record_rows(spark, [(k, table, table, "loaded", None, batch_id, run_date.isoformat(), None) for k in files])
+        _replace_merged(spark, merged, files, tables, table, ledger, run_date, batch_id)
     return tables.read(spark, table)
 
 
@@ -88,20 +105,27 @@ def merge_history_files(
     run_date: date,
     batch_id: int = 0,
 ) -> DataFrame:
-    """Merge snapshot files not yet merged, in snapshot time order, into a persistent history.
+    """Merge snapshot files not yet merged into a persistent type-2 history.
 
-    ``snapshot_times`` lists (source_key, time) for the snapshot files; one
-    merge per new snapshot, each checkpointed before it replaces the table.
+    ``snapshot_times`` lists (source_key, time) of all snapshot files so far,
+    whose rows ``snapshots`` holds. The history before the earliest new one
+    stays, and the snapshots from there on are merged in order of time (ties by
+    key), so files may arrive in any order.
     """
-    keys = [k for k, _ in snapshot_times]
-    done = {k for k, sink in ledger.done_sinks(spark, keys) if sink == table}
-    history = tables.read(spark, table) if tables.exists(spark, table) else None
-    for source_key, t in sorted(snapshot_times, key=lambda e: (e[1], e[0])):
-        if source_key in done:
-            continue
-        snap = snapshots.where(F.col("source_key") == F.lit(source_key))
-        history = materialize(merge_snapshot(history, snap, key, attributes, t))
-        tables.replace(history, table)
-        ledger.record_rows(spark, [(source_key, table, table, "loaded", None, batch_id, run_date.isoformat(), None)])
-        history = tables.read(spark, table)
-    return history
+    new = set(_new_files(spark, [k for k, _ in snapshot_times], tables, table, ledger))
+    if new:
+        order = sorted(snapshot_times, key=lambda e: (e[1], e[0]))
+        start = min(t for k, t in order if k in new)
+        history = history_before(tables.read(spark, table), start) if tables.exists(spark, table) else None
+        for source_key, t in order:
+            if t >= start:
+                snap = snapshots.where(F.col("source_key") == F.lit(source_key))
+                history = materialize(merge_snapshot(history, snap, key, attributes, t))
+        _replace_merged(spark, history, sorted(new), tables, table, ledger, run_date, batch_id)
+    return tables.read(spark, table)
+
+
+def history_before(history: DataFrame, time: datetime) -> DataFrame:
+    """A type-2 history as it was before anything of ``time`` or later was merged."""
+    at = F.lit(time).cast("timestamp_ntz")
+    return history.where(F.col("valid_from") < at).withColumn("valid_to", F.when(F.col("valid_to") < at, F.col("valid_to")))

@@ -49,10 +49,13 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    # Rename-over replaces the file in one step on local and POSIX-like file systems.
+    # A rename replaces the file in one step on local and POSIX-like file systems; elsewhere it has to be told to.
     if not fs.rename(tmp, p):
-        fs.delete(p, False)
-        fs.rename(tmp, p)
+        hadoop = jvm.org.apache.hadoop.fs
+        kind = getattr(hadoop, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(kind, 1)
+        options[0] = kind.OVERWRITE
+        hadoop.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(tmp, p, options)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -9,7 +9,7 @@ from lakeform.jobs.ingest import ingest_once, ledger_status
 from lakeform.jobs.load import load_append
 from lakeform.plans.catalog import contract_for
 from lakeform.sinks import staged
-from lakeform.sinks.ledger import Ledger
+from lakeform.sinks.ledger import LEDGER_SCHEMA, Ledger
 from lakeform.sinks.tables import PathTarget
 from lakeform.sources.lake import read_lake
 
@@ -125,6 +125,51 @@ def test_invalid_snapshot_leaves_the_last_valid_one_and_loads_when_repaired(spar
     assert {r.status for r in ledger_status(ledger, lst).collect()} == {"loaded"}
 
 
+def test_an_old_snapshot_repaired_late_does_not_replace_a_newer_one(spark, scratch):
+    land = landing(scratch)
+    write(f"{land}/dimensoes/dm_turno_d.csv", "other;header\n1;x\n")
+    old, new, same_poll = ("dimensoes/dm_turno_d.csv", 1, "d"), ("dimensoes/dm_turno_b.csv", 2, "b"), ("dimensoes/dm_turno_c.csv", 2, "c")
+    tables, ledger = PathTarget(f"{scratch}/tables"), Ledger(f"{scratch}/ledger")
+
+    def shifts_after(rows, batch):
+        ingest_once(spark, listing(spark, rows), land, f"{scratch}/lake", tables, ledger, RUN, batch)
+        return sorted(r.id_turno for r in tables.read(spark, "DM_TURNO").collect())
+
+    assert shifts_after([old, new], 0) == [1, 2]
+    write(f"{land}/dimensoes/dm_turno_d.csv", "id_turno;turno\n7;Antigo\n")
+    assert shifts_after([old, new], 1) == [1, 2]
+    assert shifts_after([old, new, same_poll], 2) == [1, 2]  # the smallest key of a poll wins
+    assert {r.status for r in ledger_status(ledger, listing(spark, [old, new, same_poll])).collect()} == {"loaded"}
+    assert shifts_after([old, new, same_poll, ("dimensoes/dm_turno_a.csv", 3, "a")], 3) == [1]
+
+
+def test_the_ledger_stays_short(spark, scratch):
+    ledger = Ledger(f"{scratch}/ledger", fold_at=10)
+    for k in range(45):
+        ledger.fold(spark)
+        ledger.record_rows(spark, [(f"k{k}", None, "route", "skipped", 0, k, "2024-03-15", None)])
+    assert sorted(r.object_key for r in ledger.read(spark).collect()) == sorted(f"k{k}" for k in range(45))
+    assert len([f for f in ledger.read(spark).inputFiles() if "/log-" in f]) <= 10
+    assert ledger.handled(spark, []).count() == 45
+
+
+def test_a_record_made_during_a_fold_is_kept(spark, scratch, monkeypatch):
+    ledger, other = Ledger(f"{scratch}/ledger", fold_at=2), Ledger(f"{scratch}/ledger")
+    row = lambda k: (k, None, "route", "skipped", 0, 1, "2024-03-15", None)
+    for k in "ab":
+        ledger.record_rows(spark, [row(k)])
+    real = ledger._rows
+
+    def rows_then_another_record(*args):
+        found = spark.createDataFrame(real(*args).collect(), LEDGER_SCHEMA)
+        other.record_rows(spark, [row("c")])
+        return found
+
+    monkeypatch.setattr(ledger, "_rows", rows_then_another_record)
+    ledger.fold(spark)
+    assert sorted({r.object_key for r in other.read(spark).collect()}) == ["a", "b", "c"]
+
+
 class Stopped(BaseException):
     """The process ends here; not an error that a job may handle."""
 

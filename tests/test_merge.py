@@ -41,6 +41,49 @@ def test_history_closes_changed_and_vanished_routes(spark, scratch):
     ]
 
 
+def test_history_takes_snapshots_in_any_order(spark, scratch):
+    rows = spark.createDataFrame(
+        [("s1", "A", "red"), ("s2", "A", "blue"), ("s2", "B", "x"), ("s3", "A", "red"), ("s3", "B", "x"), ("s4", "B", "x")],
+        "source_key string, ID_ROTA string, color string",
+    )
+    t = {f"s{k}": datetime(2024, k, 1) for k in range(1, 5)}
+
+    def history(batches, name):
+        tables, ledger, seen = PathTarget(f"{scratch}/{name}"), Ledger(f"{scratch}/{name}-l"), []
+        for batch in batches:
+            seen += batch
+            h = merge_history_files(spark, rows, [(k, t[k]) for k in seen], tables, "H", ledger, "ID_ROTA", ["color"], RUN)
+        return sorted((r.ID_ROTA, r.color, r.valid_from, r.valid_to is None, r.valid_to or t["s1"]) for r in h.collect())
+
+    want = history([["s1", "s2", "s3", "s4"]], "once")
+    assert len(want) == 4
+    assert history([["s1"], ["s4"], ["s2"], ["s3"]], "late") == want
+    assert history([["s3"], ["s1", "s4"], ["s2"]], "first") == want
+
+
+def test_a_stop_before_the_record_does_not_merge_twice(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("f1", 1, "k", "v")], "source_key string, line_no bigint, id string, v string")
+    tables, ledger = PathTarget(f"{scratch}/t"), Ledger(f"{scratch}/l")
+    merge = lambda: upsert_files(spark, rows, tables, "T", ledger, ["id"], ["source_key", "line_no"], RUN)
+    for stop in ("replace", "record"):
+        with monkeypatch.context() as m:
+            real, calls = ledger.record_rows, []
+
+            def record(spark, entries):
+                calls.append(1)
+                if stop == "record" and len(calls) == 2 or stop == "replace" and len(calls) == 1:
+                    raise KeyboardInterrupt
+                real(spark, entries)
+
+            m.setattr(ledger, "record_rows", record)
+            try:
+                merge()
+            except KeyboardInterrupt:
+                pass
+    assert [r.versions for r in merge().collect()] == [1]
+    assert [r.versions for r in merge().collect()] == [1]
+
+
 def test_quarantine_law(spark, scratch):
     from lakeform.jobs.quarantine import load_with_quarantine
     from lakeform.plans.catalog import contract_for
