@@ -11,12 +11,14 @@ In a bucket, one document, the hub, is compared with all others: a star in
 place of all pairs. The hub is the document that meets the most others over
 all buckets, which in a group of edited copies is the text they were made
 from. Links are confirmed on the full sets. The first round takes a third of
-the bands, which joins the large groups. The next ones take all bands, skip
+the bands, which joins the large groups. The next ones take all bands and skip
 buckets within one component. Hubs that have been compared with their whole
-bucket leave it, and the others get new hubs, until a round finds no link. Then
-all pairs that are left are compared, those of different components that share
-a bucket, so documents that are alike are linked whatever else their buckets
-hold. Most of these pairs are not alike, and a bitmap of each set tells so.
+bucket leave it, and the others get new hubs, until a round finds no link.
+
+Documents that are still left in a bucket with another component may have a
+link that no hub showed. An exact join finds it: two of them that are alike
+share one of their rarest shingles, so only such pairs are compared. A family
+that shares a long passage at just under the threshold has no such pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeform.llm import text_arrays as ta
@@ -40,8 +42,8 @@ BINS = ROWS * BANDS
 #: Bands of the first round, which joins large groups; buckets that lie within one group are then skipped.
 FIRST_BANDS = 16
 FILTER_BITS = 1 << 24
-#: Slots of the bitmap that tells most unlike sets apart.
-OUTLINE_BITS = 1 << 12
+#: Shingles are counted in so many slots (as a power of 2) to tell rare ones from common ones.
+SLOT_BITS = 18
 
 #: For each bin, the order in which it looks for a filled one to borrow from.
 _ORDER = np.stack([np.random.default_rng(k).permutation(BINS) for k in range(BINS)])
@@ -142,36 +144,66 @@ def _pairs(stars: DataFrame, percent: int) -> DataFrame:
     ).distinct()
 
 
-def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set, which of ``OUTLINE_BITS`` slots its hashes take, as 64-bit words."""
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (ta.mix(hashes) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's documents fall in each slot."""
+    total = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
-        rows = []
         for s in shingle_sets(batch.column("text")):
-            taken = np.zeros(OUTLINE_BITS, np.uint8)
-            taken[(ta.mix(s) % np.uint64(OUTLINE_BITS)).astype(np.int64)] = 1
-            rows.append(np.packbits(taken).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "outline"])
+            np.add.at(total, _slots(s), 1)
+    taken = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(taken.astype(np.int32)), pa.array(total[taken])], ["slot", "n"])
 
 
-def _left_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """(id, component, hub, hub_component): all pairs of ``members`` that share a bucket, lie in different components and may be alike.
+def _rarest(counts: np.ndarray, percent: int):
+    """Each document's ``long`` and ``short`` beginnings of its shingles, rarest first.
 
-    Each slot that only one of two sets takes is a shingle that they don't
-    share. So no pair is left out that has ``percent`` of its union in common.
+    Of two documents that share ``percent`` of their union, the larger one has
+    one of the shared shingles in its long beginning and the smaller one has
+    the same in its short one. This holds for any order that all documents
+    follow; with the rarest first, a passage that thousands share rarely gets there.
     """
-    one = members.select("bucket", "id", "n", "component")
-    other = members.select("bucket", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))
-    alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
-    pairs = stored(one.join(other, "bucket").where((F.col("component") < F.col("hub_component")) & alike).drop("bucket").distinct(), "left-pairs")
-    ids = stored(pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct(), "ids")
-    outlines = stored(_likely(texts, ids).join(ids, "id", "left_semi").mapInArrow(_outlines, "id long, outline array<long>").dropDuplicates(["id"]), "outlines")
-    both = pairs.join(outlines, "id").join(outlines.select(F.col("id").alias("hub"), F.col("outline").alias("others")), "hub")
 
-    def only(a: str, b: str) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda n, x: n + x)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, short = [], []
+            for s in shingle_sets(batch.column("text")):
+                n = len(s)
+                order = np.lexsort((s, counts[_slots(s)]))
+                found.append(s[order[: n + 1 + -n * percent // 100]].view(np.int64) if n else s.view(np.int64))
+                short.append(n + 1 + -2 * n * percent // (100 + percent))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.int64())), pa.array(short, pa.int32())], ["id", "rarest", "short"])
 
-    most = F.least(F.col("n") - only("outline", "others"), F.col("hub_n") - only("others", "outline"))
-    return both.where(100 * most >= percent * (F.col("n") + F.col("hub_n") - most)).select("id", "component", "hub", "hub_component")
+    return run
+
+
+def _left_pairs(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(id, component, hub, hub_component): the pairs of ``members`` of different components that may be alike.
+
+    They share a rare shingle (see ``_rarest``). Where one component holds most
+    documents with a shingle, these are paired with the others only.
+    """
+    left = stored(members.select("id", "n", "component").distinct(), "left")
+    own = stored(_likely(texts, left).join(left, "id", "left_semi").dropDuplicates(["id"]), "left-texts")
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    slots = own.mapInArrow(_slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[slots.column("slot").to_numpy()] = slots.column("n").to_numpy()
+    sizes = left.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    rarest = own.mapInArrow(_rarest(counts, percent), "id long, rarest array<long>, short int")
+    keys = stored(rarest.join(left.join(sizes, "component"), "id").select("id", "n", "component", "size", "short", F.posexplode("rarest").alias("at", "shingle")), "rarest")
+    mixed = keys.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.max(F.struct("size", "component")).alias("main"))
+    shared = stored(keys.join(mixed.where("lo <> hi"), "shingle").withColumn("in_main", F.col("component") == F.col("main.component")).drop("lo", "hi", "main", "size"), "shared-shingles")
+    larger = shared.drop("short").withColumnsRenamed({"id": "hub", "n": "hub_n", "component": "hub_component", "at": "hub_at", "in_main": "hub_in_main"})
+    smaller = shared.where("at < short").drop("short")
+    # What two documents share begins with the first shingle that they share, so what follows it bounds their likeness.
+    most = F.least(F.col("n") - F.col("at"), F.col("hub_n") - F.col("hub_at"))
+    alike = ((100 + percent) * most >= percent * (F.col("n") + F.col("hub_n"))) & (F.col("n") <= F.col("hub_n")) & (F.col("component") != F.col("hub_component"))
+    pairs = [one.join(other, (one["shingle"] == other["shingle"]) & alike).select("id", "component", "hub", "hub_component")
+             for one, other in ((smaller.where("not in_main"), larger), (smaller.where("in_main"), larger.where("not hub_in_main")))]
+    return pairs[0].union(pairs[1]).distinct()
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = np.zeros(256, bool)

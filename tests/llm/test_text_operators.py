@@ -78,10 +78,10 @@ def test_near_duplicates_match_all_pairs(documents):
 def test_pairs_in_a_large_family_are_found(documents):
     # All texts share a passage, which is 72 % of two texts; pairs that begin alike share 76 %.
     passage = " ".join(f"shared{k}" for k in range(168))
-    tail = lambda k: " ".join(f"own{k // 2 if k < 100 and i < 5 else k + 1000}x{i}" for i in range(32))
-    rows = [(k, f"{passage} {tail(k)}") for k in range(200)]
+    tail = lambda k: " ".join(f"own{k // 2 if k < 1000 and i < 5 else k + 10_000}x{i}" for i in range(32))
+    rows = [(k, f"{passage} {tail(k)}") for k in range(2000)]
     got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(documents(rows)).collect()}
-    assert got == {k: k - k % 2 if k < 100 else k for k in range(200)}
+    assert got == {k: k - k % 2 if k < 1000 else k for k in range(2000)}
 
 
 def test_near_duplicates_of_an_empty_table(documents):
