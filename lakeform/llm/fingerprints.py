@@ -1,19 +1,20 @@
-"""Document fingerprints that add up: a homomorphic hash of the multiset of a text's pieces.
+"""Document fingerprints that add up: a homomorphic hash of the multiset of a text's paragraphs.
 
-A text is cut into paragraphs at line feeds and a paragraph into phrases at
-punctuation and symbols; each non-blank phrase is hashed to a wide vector, and the fingerprint is the
-sum of these vectors, each lane modulo a power of two. The order of the pieces
-does not matter, and a piece is inserted or deleted by adding or subtracting
-its vector (``combine``).
+A text is cut into paragraphs at line feeds; each one that is not blank is
+hashed to a wide vector, and the fingerprint is the sum of these vectors, each
+lane modulo a power of two. The order of the paragraphs does not matter, and one
+is inserted or deleted by adding or subtracting its vector (``combine``).
 
 A fingerprint is an array of longs:
 
-- lane 0, the number of pieces, and lanes 1 to 3, sums of 61-bit hashes modulo
-  2^61: equal multisets have equal lanes, different ones differ but for a
-  chance of about 2^-180;
-- ``SKETCH_LANES`` packed lanes, each with three 21-bit counters of how many
-  pieces have a certain hash bit set. From these the angle between two
-  multisets is estimated (``likeness``), good to about 0.1.
+- lanes 1 to 3, sums of 61-bit hashes of the paragraphs modulo 2^61: equal
+  multisets have equal lanes, different ones differ but for a chance of about
+  2^-180;
+- lane 0 and ``SKETCH_LANES`` packed lanes, for likeness. Here paragraphs are cut
+  further into phrases, at punctuation and symbols. Lane 0 counts the phrases,
+  and each packed lane holds three 21-bit counters of how many have a certain
+  hash bit set. From these the angle between two texts is estimated
+  (``likeness``), good to about 0.1.
 """
 
 from __future__ import annotations
@@ -30,15 +31,16 @@ _SUM_MASK = (1 << SUM_BITS) - 1
 _COUNTER_MASK = (1 << COUNTER_BITS) - 1
 _LOW_BITS = 1 | 1 << COUNTER_BITS | 1 << 2 * COUNTER_BITS
 _PACKED_MASK = (1 << 3 * COUNTER_BITS) - 1
-PIECE_END = "[\\n.,;:!?|#*$%&]"
+#: What ends a phrase.
+PHRASE_END = "[\\n.,;:!?|#*$%&]"
 #: Documents in one window of consecutive ids, and the most windows of a table.
 WINDOW_DOCS = 64
 MAX_WINDOWS = 20_000
 
 
-def _piece_hashes(piece: Column) -> dict[str, Column]:
-    """Five hashes of a piece, NULL if it is blank."""
-    return {f"_h{k}": F.when(F.btrim(piece) != "", F.xxhash64(F.lit(k), piece)) for k in range(5)}
+def _piece_hashes(piece: Column, is_phrase: Column) -> dict[str, Column]:
+    """Three hashes of a paragraph and two of a phrase, NULL if it is blank."""
+    return {f"_h{k}": F.when((is_phrase if k >= 3 else ~is_phrase) & (F.btrim(piece) != ""), F.xxhash64(F.lit(k), piece)) for k in range(5)}
 
 
 def _summed() -> Column:
@@ -56,7 +58,7 @@ def _summed() -> Column:
         bits = F.shiftrightunsigned(f"_h{3 + k // COUNTER_BITS}", k % COUNTER_BITS)
         return total(bits.bitwiseAND(_LOW_BITS)).bitwiseAND(_PACKED_MASK)
 
-    return F.array(F.count("_h0"), *[wide(f"_h{k}") for k in range(3)], *[counters(k) for k in range(SKETCH_LANES)])
+    return F.array(F.count("_h3"), *[wide(f"_h{k}") for k in range(3)], *[counters(k) for k in range(SKETCH_LANES)])
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
@@ -74,7 +76,7 @@ def combine(a: Column, b: Column, sign: int = 1) -> Column:
 
 
 def centred(fingerprint: Column) -> Column:
-    """The sketch as signed values: pieces with the bit less pieces without it."""
+    """The sketch as signed values: phrases with the bit less phrases without it."""
     packed = F.slice(fingerprint, 5, SKETCH_LANES)
     return F.flatten(
         F.transform(
@@ -92,7 +94,7 @@ def _dot(a: Column, b: Column) -> Column:
 
 
 def likeness(equal: Column, a: Column, b: Column) -> Column:
-    """0 to 1 from two centred sketches: 1 if ``equal``, 0 if either has no pieces."""
+    """0 to 1 from two centred sketches: 1 if ``equal``, 0 if either has no phrases."""
     norm = F.sqrt(_dot(a, a) * _dot(b, b))
     return F.when(equal, 1.0).when(norm > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), _dot(a, b) / norm))).otherwise(0.0)
 
@@ -102,9 +104,14 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def fingerprint_texts(df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """One row per group of ``keys`` with the ``fingerprint`` of its texts; a NULL text has no pieces."""
-    pieces = df.select(*keys, F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), PIECE_END, -1)).alias("_piece"))
-    hashed = pieces.select(*keys, *[h.alias(k) for k, h in _piece_hashes(F.col("_piece")).items()])
+    """One row per group of ``keys`` with the ``fingerprint`` of its texts; a NULL text has no paragraphs."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    kinds = df.select(*keys, F.explode(F.array(
+        F.struct(F.split(text, "\n", -1).alias("pieces"), F.lit(False).alias("phrases")),
+        F.struct(F.split(text, PHRASE_END, -1).alias("pieces"), F.lit(True).alias("phrases")),
+    )).alias("_k"))
+    pieces = kinds.select(*keys, F.col("_k.phrases").alias("_phrase"), F.explode("_k.pieces").alias("_piece"))
+    hashed = pieces.select(*keys, *[h.alias(k) for k, h in _piece_hashes(F.col("_piece"), F.col("_phrase")).items()])
     return hashed.groupBy(*keys).agg(_summed().alias("fingerprint"))
 
 
@@ -122,12 +129,14 @@ def _with_next(docs: DataFrame) -> DataFrame:
     splits = [float("-inf"), *sorted({x for x in starts if x > least}), float("inf")]
     if len(splits) == 2:
         splits.insert(1, float(least or 0))
-    dealt = docs.withColumn("_id", F.coalesce("doc_id", F.lit(least or 0)).cast("double")).withColumn("_before", F.col("_id") - 1)
-    dealt = Bucketizer(splitsArray=[splits, splits], inputCols=["_id", "_before"], outputCols=["_w", "_v"]).transform(dealt)
-    own, last = F.col("_w").cast("int"), len(splits) - 2
-    # Ids are whole numbers: a row starts a window if the number before its id belongs to another one.
-    guest_of = F.when(F.col("doc_id") == least, last).when(F.col("_w") != F.col("_v"), own - 1)
-    home = F.struct(own.alias("w"), F.lit(0).alias("guest"))
+    dealt = docs.withColumn("_id", F.coalesce("doc_id", F.lit(least or 0)).cast("double"))
+    dealt = Bucketizer(splitsArray=[splits], inputCols=["_id"], outputCols=["_w"]).transform(dealt).withColumn("_w", F.col("_w").cast("int"))
+    # Ids are compared as whole numbers: as doubles, large ones run together. One row a window.
+    starts = sorted(tuple(r) for r in dealt.where("doc_id is not null").groupBy("_w").agg(F.min("doc_id")).collect())
+    before = [(w, start, starts[k - 1][0]) for k, (w, start) in enumerate(starts)]
+    dealt = dealt.join(F.broadcast(docs.sparkSession.createDataFrame(before, "_w int, _start long, _before int")), "_w", "left")
+    guest_of = F.when(F.col("doc_id") == F.col("_start"), F.col("_before"))
+    home = F.struct(F.col("_w").alias("w"), F.lit(0).alias("guest"))
     return dealt.select(
         "doc_id", "text",
         F.explode(F.when(guest_of.isNull(), F.array(home)).otherwise(F.array(home, F.struct(guest_of.alias("w"), F.lit(1).alias("guest"))))).alias("_p"),

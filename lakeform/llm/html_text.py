@@ -12,7 +12,6 @@ counts; what many different articles of a host repeat is template as well.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,13 +35,12 @@ BLOCKS = set(
 ARTICLE = {"article", "main"}
 #: Elements that never hold article text.
 DROPPED = set("aside button canvas dialog footer form head header iframe input nav noscript object script select style svg template textarea title".split())
-#: Words in an element's class, id or role that say the same.
+#: Whole names in an element's class, id or role that say the same; longer names, such as entry-header, say nothing.
 DROPPED_NAMES = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related "
     "replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
-_WORD = re.compile(r"[a-z]+")
 _CLOSES = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _SCOPE = {"p": {"table", "td", "article", "main", "nav", "footer", "header", "aside", "div", "section"}, "li": {"ul", "ol"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
 
@@ -122,7 +120,7 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         above = self.stack[-1]
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
+        named = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
         dropped = above.dropped or tag in DROPPED or (tag not in ARTICLE and tag not in ("html", "body") and bool(named & DROPPED_NAMES))
         if tag in ARTICLE and not dropped:
             self.parts.append(_Part(True))

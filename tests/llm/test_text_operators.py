@@ -89,26 +89,27 @@ def test_near_duplicates_of_an_empty_table(documents):
 
 
 def test_fingerprints_ignore_order_and_add_up(spark):
-    rows = [("ab", "one.two\nthree"), ("ba", "three\ntwo.one"), ("a", "one.two"), ("b", "three"), ("null", None)]
+    rows = [("ab", "one.two\nthree"), ("ba", "three\n\none.two"), ("a", "one.two"), ("b", "three"), ("null", None), ("comma", "one,two\nthree")]
     df = spark.createDataFrame(rows, "name string, text string")
     prints = {r["name"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(df, ["name"]).collect()}
-    assert prints["ab"] == prints["ba"] != prints["a"]
+    assert prints["ab"] == prints["ba"] != prints["a"] and prints["ab"] != prints["comma"]
     both = spark.createDataFrame([(prints["a"], prints["b"], prints["ab"])], "a array<long>, b array<long>, ab array<long>")
     added, taken = both.select(fingerprints.combine(F.col("a"), F.col("b")), fingerprints.combine(F.col("ab"), F.col("b"), -1)).first()
     assert added == prints["ab"] and taken == prints["a"]
     assert set(prints["null"]) == {0}
 
 
-def test_edited_texts_take_half_of_the_next(spark, documents, scratch):
+@pytest.mark.parametrize("first, step", [(0, 3), (2**60, 1), (-(2**63), 1), (2**63 - 500, 3), (-200, 2)])
+def test_edited_texts_take_half_of_the_next(spark, documents, scratch, first, step):
     texts = [*invented(150), None, "", "é"]
-    documents([(3 * k, t) for k, t in enumerate(texts)]).write.parquet(f"{scratch}/documents.parquet")
+    documents([(first + step * k, t) for k, t in enumerate(texts)]).write.parquet(f"{scratch}/documents.parquet")
     got = {r["doc_id"]: r for r in fingerprints.edit_report(spark, scratch).collect()}
     assert len(got) == len(texts)
     for k, t in enumerate(texts):
         t, after = t or "", texts[(k + 1) % len(texts)] or ""
         half = len(t) // 2
-        assert got[3 * k]["edited_sha256"] == hashlib.sha256((t[: len(t) - half] + after[:half]).encode()).hexdigest()
-        assert 0 <= got[3 * k]["near_edited"] <= 1
+        assert got[first + step * k]["edited_sha256"] == hashlib.sha256((t[: len(t) - half] + after[:half]).encode()).hexdigest()
+        assert 0 <= got[first + step * k]["near_edited"] <= 1
 
 
 def test_language_of_held_out_texts(spark):

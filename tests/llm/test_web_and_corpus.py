@@ -121,3 +121,9 @@ def test_mixing_keeps_documents_without_an_id(spark, documents, scratch):
     spark.createDataFrame([(k, 1, 0) for k in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     mixed = corpus_pipeline.mix_domains(spark, documents(rows), scratch).select("doc_id", "text").collect()
     assert Counter(map(tuple, mixed)) == Counter(rows)
+
+
+def test_names_that_only_contain_a_telling_word_lose_nothing(spark):
+    html = '<div class="entry-header"><h1>A title</h1></div><div id="search-results-explained"><p>How it works</p></div><div class="wide sidebar">links</div>'
+    page = spark.createDataFrame([(1, "http://a.test/", html)], "page_id int, url string, html string")
+    assert html_text.extract_text(page).first()["text"] == "A title\nHow it works"
