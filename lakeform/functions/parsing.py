@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,3 +73,21 @@ def measure(c: Column) -> Column:
     """Trimmed text with ',' as '.', read as a double; '-9999', blank and NULL are missing."""
     v = lenient_double(F.translate(trimmed(c), ",", "."))
     return F.when(v != F.lit(-9999.0), v)
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Every letter of the basic plane that decomposes into a letter and marks, and that letter."""
+    found = {}
+    for code in range(0xC0, 0xFFFF):
+        rest = [c for c in unicodedata.normalize("NFD", chr(code)) if not unicodedata.category(c).startswith("M")]
+        if len(rest) == 1 and rest[0] != chr(code):
+            found[chr(code)] = rest[0]
+    return "".join(found), "".join(found.values())
+
+
+def place_name(c: Column) -> Column:
+    """Name of a place for matching: upper case, without accents and outer spaces, inner runs of spaces made one; '' is NULL."""
+    bare = F.regexp_replace(F.translate(F.upper(c), *_accented()), r"\p{M}+", "")
+    name = F.regexp_replace(trimmed(bare), " +", " ")
+    return F.when(name != "", name)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeform.plans.contract import Contract, MissingColumns, column, conform, resolve_columns
+from lakeform.sinks.fs import data_files
 from lakeform.sinks.lake import write_lake
 from lakeform.sinks.ledger import Ledger
 from lakeform.sinks.tables import TableTarget, materialize
@@ -211,13 +212,17 @@ def load_replace(
     batch_id: int = 0,
     holds: str | None = None,
 ) -> LoadReport:
-    """Replace a warehouse table with the rows of one file.
+    """Replace a warehouse table with the rows of one file, or of a folder of part files.
 
     The rows are checkpointed first, so a file that fails to read leaves the
     current table in place. ``holds`` is noted with the table.
     """
-    report = conform_files(spark, landing_root, [key], contract, run_date)
-    if report.frame is not None:
+    root = landing_root.rstrip("/")
+    report = conform_files(spark, root, [f[len(root) + 1 :] for f in data_files(spark, f"{root}/{key}")], contract, run_date)
+    # One part that can't be read fails the whole.
+    report.failed = {key: "; ".join(report.failed.values())} if report.failed else {}
+    report.loaded = {}
+    if report.frame is not None and not report.failed:
         rows = materialize(_rows(report.frame))
         report.loaded[key] = rows.count()
         tables.replace(rows, contract.target, holds)

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeform.functions.columns import lenient_integer
+from lakeform.jobs.loan_fact import build_loan_fact, labels_without_id, write_fact_file
 from lakeform.jobs.merge import merge_history_files, upsert_files
 from lakeform.jobs.quarantine import load_with_quarantine
+from lakeform.jobs.release import release_loans
 from lakeform.operators import conformance, devices, exams, loans, models, quality, transit, warehouse, weather
 from lakeform.operators import files as files_ops
+from lakeform.operators.places import education_access
 from lakeform.plans.catalog import contract_for
 from lakeform.sinks.fs import work_folder
 from lakeform.sinks.ledger import Ledger
@@ -161,6 +164,43 @@ def weather_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_temperature_anomalies(_weather(spark, root))
 
 
+def weather_hourly_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Every hour of every station, with missing temperature, humidity and pressure interpolated."""
+    return weather.weather_hourly_filled(_weather(spark, root))
+
+
+def education_access_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    """Exam candidates, loans, grants and course quality of every municipality, however its name is written."""
+
+    def places(table: DataFrame, state: str, municipality: str, *more: Column) -> DataFrame:
+        return table.select(F.col(state).alias("state"), F.col(municipality).alias("municipality"), *more)
+
+    return education_access(
+        places(read_raw(spark, root, "exam_candidates"), "SG_UF_PROVA", "NO_MUNICIPIO_PROVA"),
+        places(_loans(spark, root), "UF_RESIDENCIA", "MUNICIPIO_RESIDENCIA"),
+        places(conformed(spark, root, "PROUNI"), "UF_BENEFICIARIO", "MUNICIPIO_BENEFICIARIO"),
+        places(conformed(spark, root, "IDD"), "SIGLA_UF", "MUNICIPIO_CURSO", F.col("IDD_CONTINUO").alias("score")),
+    )
+
+
+def loan_microdata_release(spark: SparkSession, root: str) -> DataFrame:
+    """Loan applications without identities, as released: rare combinations of personal traits are withheld."""
+    tables = PathTarget(work_folder(spark, "loan-release"))
+    release_loans(_loans(spark, root), tables, "FIES_RELEASE")
+    return tables.read(spark, "FIES_RELEASE")
+
+
+def build_fact_student_loans(spark: SparkSession, root: str) -> DataFrame:
+    """The student-loan fact built from the applications; it is also written as a file for the warehouse load."""
+    folder = work_folder(spark, "loan-fact")
+    tables = PathTarget(f"{folder}/tables")
+    tables.replace(build_loan_fact(_loans(spark, root), loaded_dimensions(spark, root)), "FACT")
+    fact = tables.read(spark, "FACT")
+    write_fact_file(fact, f"{folder}/landing/fatos/fat_fies.csv")
+    tables.replace(labels_without_id(fact, _loans(spark, root)), "LABELS_WITHOUT_ID")
+    return fact.select("source_key", "line_no", *[c for c in fact.columns if c.startswith("id_")])
+
+
 def routes_latest_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every route with its attributes in the latest snapshot holding it.
 

@@ -7,7 +7,7 @@ counts. De-duplication is a grouped max over a struct, a partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeform.functions.parsing import measure, reading_day, reading_hour
@@ -115,3 +115,59 @@ def weather_temperature_anomalies(weather: DataFrame, z_limit: float = 3.0) -> D
     return stats.where((F.col("std") > 0) & (F.abs(F.col("t") - F.col("mean")) > z_limit * F.col("std"))).select(
         "station", "hour_ts", "t", "mean", "std", ((F.col("t") - F.col("mean")) / F.col("std")).alias("z")
     )
+
+
+#: Measures that change slowly enough to be interpolated between hours.
+INTERPOLATED = {"temp_max": "TEMPERATURA_MAX", "humidity": "UMIDADE_RELATIVA_AR", "pressure": "PRESSAO_ATMOSFERICA_NIVEL_ESTACAO"}
+#: Hours that are ordered together when neighbours are sought.
+STRETCH = 30 * 24
+
+
+def weather_hourly_filled(weather: DataFrame, measures: dict[str, str] = INTERPOLATED) -> DataFrame:
+    """A row for every hour of a station from its first to its last, with missing measures interpolated.
+
+    A missing value lies on the line between the nearest reported values
+    before and after it, however far they are; without one of them it stays
+    NULL. If an hour repeats, the greatest source key counts, then the greatest
+    line. ``filled`` counts the interpolated measures of a row.
+
+    Neighbours are sought within stretches of 30 days, and across them in one
+    row for each stretch, so decades of a station's hours never meet in a task.
+    """
+    names = list(measures)
+    station = F.get(F.split(F.col("source_key"), "_"), F.lit(3))
+    at = F.datediff(reading_day(F.col("DATA")), F.lit("1970-01-01").cast("date")).cast("long") * 24 + reading_hour(F.col("HORA_UTC"))
+    rows = weather.where(reading_hour(F.col("HORA_UTC")) < 24).select(
+        station.alias("station"), at.alias("at"), F.struct("source_key", "line_no", *[measure(F.col(m)).alias(n) for n, m in measures.items()]).alias("row")
+    ).where((F.col("station") != "") & F.col("at").isNotNull())
+    hours = rows.groupBy("station", "at").agg(F.max("row").alias("row")).select("station", "at", *[F.col(f"row.{n}").alias(n) for n in names])
+    span = hours.groupBy("station").agg(F.min("at").alias("lo"), F.max("at").alias("hi"))
+    stretches = span.select("*", F.explode(F.sequence(F.floor(F.col("lo") / STRETCH), F.floor(F.col("hi") / STRETCH))).alias("stretch"))
+    first, last = F.greatest("lo", F.col("stretch") * STRETCH), F.least("hi", F.col("stretch") * STRETCH + STRETCH - 1)
+    every = stretches.select("station", "stretch", F.explode(F.sequence(first, last)).alias("at")).join(hours, ["station", "at"], "left")
+
+    def known(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("at", F.col(name).alias("value")))
+
+    inside = Window.partitionBy("station", "stretch").orderBy("at")
+    upto, onwards = inside.rowsBetween(Window.unboundedPreceding, 0), inside.rowsBetween(0, Window.unboundedFollowing)
+    near = every.select(
+        "*", *[F.last(known(n), True).over(upto).alias(f"{n}_before") for n in names], *[F.first(known(n), True).over(onwards).alias(f"{n}_after") for n in names]
+    )
+    ends = every.groupBy("station", "stretch").agg(*[F.max(known(n)).alias(f"{n}_last") for n in names], *[F.min(known(n)).alias(f"{n}_first") for n in names])
+    across = Window.partitionBy("station").orderBy("stretch")
+    earlier, later = across.rowsBetween(Window.unboundedPreceding, -1), across.rowsBetween(1, Window.unboundedFollowing)
+    carried = ends.select(
+        "station", "stretch", *[F.last(f"{n}_last", True).over(earlier).alias(f"{n}_earlier") for n in names], *[F.first(f"{n}_first", True).over(later).alias(f"{n}_later") for n in names]
+    )
+
+    def between(name: str) -> Column:
+        a, b = F.coalesce(f"{name}_before", f"{name}_earlier"), F.coalesce(f"{name}_after", f"{name}_later")
+        share = (F.col("at") - a["at"]) / (b["at"] - a["at"])
+        return F.when(F.col(name).isNull(), a["value"] + (b["value"] - a["value"]) * share)
+
+    out = near.join(carried, ["station", "stretch"]).select("station", "at", *names, *[between(n).alias(f"{n}_between") for n in names])
+    filled = sum((F.col(f"{n}_between").isNotNull().cast("int") for n in names), F.lit(0))
+    return out.select(
+        "station", F.timestamp_seconds(F.col("at") * 3600).alias("hour_ts"), *[F.coalesce(n, f"{n}_between").alias(n) for n in names], filled.alias("filled")
+    )

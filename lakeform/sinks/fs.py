@@ -65,6 +65,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """``path`` itself, or the visible files in it if it is a folder."""
+    fs, p, _ = hadoop_fs(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return [path]
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names) if not n.startswith(("_", "."))]
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder on storage that the driver and all executors share.
 

@@ -24,5 +24,9 @@ def write_lake(df: DataFrame, path: str, contract: Contract, single_file: bool =
 
     out = df.repartition(1) if single_file else df
     path = live_dir(df.sparkSession, path)
-    writer = out.write.option("header", False).option("sep", ",").option("encoding", contract.lake_encoding)
-    append_staged(df.sparkSession, writer.csv, path, on_staged)
+    append_staged(df.sparkSession, lambda folder: write_lake_files(out, folder, contract), path, on_staged)
+
+
+def write_lake_files(df: DataFrame, folder: str, contract: Contract) -> None:
+    """Write ``df`` to a new folder in the format of the lake."""
+    df.write.option("header", False).option("sep", ",").option("encoding", contract.lake_encoding).csv(folder)

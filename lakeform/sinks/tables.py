@@ -36,7 +36,8 @@ class TableTarget:
     An append is first written where readers don't see it. ``on_staged`` is
     then called with a text that names it, and after a stop ``finish`` takes
     that text to complete the append, once. A replace can note what the table
-    ``holds`` from then on (a short text), in the same step.
+    ``holds`` from then on (a short text), in the same step. It calls
+    ``before_swap`` when the new rows are written and only the switch is left.
     """
 
     def append(self, df: DataFrame, table: str, on_staged: Callable[[str], None] | None = None) -> None:
@@ -45,7 +46,7 @@ class TableTarget:
     def finish(self, spark: SparkSession, staged: str) -> None:
         raise NotImplementedError
 
-    def replace(self, df: DataFrame, table: str, holds: str | None = None) -> None:
+    def replace(self, df: DataFrame, table: str, holds: str | None = None, before_swap: Callable[[], None] = lambda: None) -> None:
         raise NotImplementedError
 
     def holds(self, spark: SparkSession, table: str) -> str | None:
@@ -154,8 +155,9 @@ class JdbcTarget(TableTarget):
         if not self._log(spark, f"staging = '{staged}'"):
             self._move(spark, staged, staged.rsplit("_load_", 1)[0], replaces=False)
 
-    def replace(self, df: DataFrame, table: str, holds: str | None = None) -> None:
+    def replace(self, df: DataFrame, table: str, holds: str | None = None, before_swap: Callable[[], None] = lambda: None) -> None:
         spark, staging = df.sparkSession, self._stage(df, table)
+        before_swap()
         self._move(spark, staging, table, True, holds)
         self._execute(spark, [f"DROP TABLE {staging}"])
 
@@ -201,10 +203,11 @@ class PathTarget(TableTarget):
     def finish(self, spark: SparkSession, staged: str) -> None:
         publish(spark, staged)
 
-    def replace(self, df: DataFrame, table: str, holds: str | None = None) -> None:
+    def replace(self, df: DataFrame, table: str, holds: str | None = None, before_swap: Callable[[], None] = lambda: None) -> None:
         spark = df.sparkSession
         version = f"v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self._table_root(table)}/{version}")
+        before_swap()
         write_small_text(spark, f"{self._table_root(table)}/_CURRENT", version if holds is None else f"{version}\n{holds}")
 
     def holds(self, spark: SparkSession, table: str) -> str | None:

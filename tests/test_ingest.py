@@ -7,11 +7,14 @@ import pytest
 
 from lakeform.jobs.ingest import ingest_once, ledger_status
 from lakeform.jobs.load import load_append
+from lakeform.jobs.republish import republish_without_copies
 from lakeform.plans.catalog import contract_for
 from lakeform.sinks import staged
+from lakeform.sinks.compaction import compact_folder, write_compacted
+from lakeform.sinks.lake import write_lake
 from lakeform.sinks.ledger import LEDGER_SCHEMA, Ledger
 from lakeform.sinks.tables import PathTarget
-from lakeform.sources.lake import read_lake
+from lakeform.sources.lake import lake_path, read_lake
 
 RUN = date(2024, 3, 15)
 ROUTES_HEADER = "route_id,agency_id,route_short_name,route_long_name,route_type,route_color,route_text_color\n"
@@ -208,3 +211,41 @@ def test_a_stop_anywhere_neither_loses_nor_repeats_rows(spark, scratch, monkeypa
         ingest_once(spark, listing(spark, [(k, 1, k) for k in keys]), land, f"{scratch}/lake", tables, ledger, RUN, batch)
     assert sorted(r.ID_ROTA for r in tables.read(spark, c.target).collect()) == ["R1", "R2", "R3"]
     assert sorted(r.ID_ROTA for r in read_lake(spark, f"{scratch}/lake", RUN, c).collect()) == ["R1", "R2", "R3"]
+
+
+def test_copies_are_taken_out_once(spark, scratch, monkeypatch):
+    land, c, lake = landing(scratch), contract_for("ROUTES_SPTRANS"), f"{scratch}/lake"
+    write(f"{land}/sptrans/routes_0.txt", open(f"{land}/sptrans/routes_1.txt", encoding="utf-8").read())
+    keys = [("sptrans/routes_1.txt", 1, "e1"), ("sptrans/routes_2.txt", 1, "e2"), ("sptrans/routes_0.txt", 2, "e1"), ("sptrans/routes_2.txt", 3, "e1")]
+    lst, tables, ledger = listing(spark, keys), PathTarget(f"{scratch}/tables"), Ledger(f"{scratch}/ledger")
+    ingest_once(spark, lst.where("poll_id < 2"), land, lake, tables, ledger, date(2024, 3, 14), 0)
+    ingest_once(spark, lst, land, lake, tables, ledger, RUN, 1)
+    sinks = lambda: [sorted(r.ID_ROTA for r in tables.read(spark, c.target).collect())] + [sorted(r.ID_ROTA for r in read_lake(spark, lake, d, c).collect()) for d in (date(2024, 3, 14), RUN)]
+    assert sinks() == [["R1", "R1", "R2", "R2", "R3"], ["R1", "R2", "R3"], ["R1", "R2"]]
+    run = lambda batch: [tuple(r) for r in republish_without_copies(spark, lst, land, lake, tables, ledger, RUN, batch).collect()]
+    with monkeypatch.context() as m:
+        stop_at(m, Ledger, "record_rows", 1, False)
+        with pytest.raises(Stopped):
+            run(2)
+    for batch in (3, 4):
+        assert run(batch) == [("ROUTES_SPTRANS", 2, 1, 3, 2)]
+        assert sinks() == [["R1", "R2", "R3"], ["R1", "R2", "R3"], []]
+    ingest_once(spark, lst, land, lake, tables, ledger, RUN, 5)
+    assert sinks()[0] == ["R1", "R2", "R3"]
+    assert {r.object_key: r.status for r in ledger_status(ledger, lst).collect()} == {"sptrans/routes_0.txt": "skipped", "sptrans/routes_1.txt": "loaded", "sptrans/routes_2.txt": "loaded"}
+
+
+def test_a_compaction_can_stop_anywhere(spark, scratch):
+    c = contract_for("ROUTES_SPTRANS")
+    rows = spark.range(500).selectExpr(*[f"concat('é', id, '{f.name}') as {f.name}" if f.kind != "bigint" else f"id as {f.name}" for f in c.fields], "'x' as DATA_PROCESSAMENTO")
+    write_lake(rows.repartition(7), lake_path(f"{scratch}/lake", RUN, c), c)
+    read = lambda: read_lake(spark, f"{scratch}/lake", RUN, c)
+    want = sorted(map(str, read().collect()))
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in read().inputFiles())
+    write_compacted(spark, lake_path(f"{scratch}/lake", RUN, c), c.lake_encoding)  # stopped before the swap
+    opened = read()
+    assert len(opened.inputFiles()) == 7 and sorted(map(str, opened.collect())) == want
+    assert len(compact_folder(spark, lake_path(f"{scratch}/lake", RUN, c), c.lake_encoding, size // 3)) == 7
+    assert sorted(map(str, read().collect())) == want == sorted(map(str, opened.collect()))
+    sizes = [os.path.getsize(f.removeprefix("file://")) for f in read().inputFiles()]
+    assert len(sizes) == 4 and max(sizes) <= size // 3
