@@ -11,9 +11,8 @@ In a bucket, one document, the hub, is compared with all others: a star in
 place of all pairs. The hub is the document that meets the most others over
 all buckets, which in a group of edited copies is the text they were made
 from. Links are confirmed on the full sets. The first round takes a third of
-the bands, which joins the large groups. The next ones take all bands and skip
-buckets within one component. Hubs that have been compared with their whole
-bucket leave it, and the others get new hubs, until a round finds no link.
+the bands, which joins the large groups. The second one takes all bands, skips
+buckets within one component, and gives the others new hubs.
 
 Documents that are still left in a bucket with another component may have a
 link that no hub showed. An exact join finds it: two of them that are alike
@@ -254,18 +253,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_
         .select("one", "two", "n", F.col("_m.id").alias("first"), "_m.bands", F.col("_m.id").alias("component")),
         "classes",
     )
-    members, first, linked = _members(classes, 0, FIRST_BANDS), True, False
-    while first or linked:
+    members = _members(classes, 0, FIRST_BANDS)
+    for first in (True, False):
         stars = stored(_stars(members), "stars")
         links = stored(_confirmed(stored(_pairs(stars, percent), "pairs"), texts, percent), "links")
         # Hubs leave their bucket: they have been compared with every member.
         members = stars.select(*members.columns)
-        linked = not links.isEmpty()
-        if linked:
+        if not links.isEmpty():
             merges = connected_components(links)
             classes, members = _merged(classes, merges), _merged(members, merges)
         if first:
-            members, first, linked = members.union(_members(classes, FIRST_BANDS, BANDS)), False, True
+            members = members.union(_members(classes, FIRST_BANDS, BANDS))
     links = stored(_confirmed(stored(_left_pairs(members, texts, percent), "pairs"), texts, percent), "links")
     if not links.isEmpty():
         classes = _merged(classes, connected_components(links))
