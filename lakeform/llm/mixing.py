@@ -25,10 +25,10 @@ from lakeform.llm.storage import stored
 BUCKETS = 1 << 18
 #: Labelled documents the classifier learns from, at most (about).
 MAX_LABELLED = 20_000
-#: Weight of the share that a word has in all domains when its share in one is estimated.
-SMOOTHING = 30.0
-#: Words whose log share in a domain differs from the mean by less tell nothing about it.
-LEAST_WEIGHT = 1.0
+#: Documents added to the found and to the expected number that have a word, when these are compared.
+SMOOTHING = 1.0
+#: A word tells something about a domain if its documents there are this many standard deviations off the expected number.
+LEAST_EVIDENCE = 4.0
 #: Power to which probabilities are raised, so that a text without telling words goes to the commonest domain.
 SHARPNESS = 4.0
 #: Share of each domain in the mixed tokens.
@@ -43,18 +43,22 @@ _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
 
 
 def word_features(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket for each run of letters, and one for each kind of symbol after each of these."""
+    """A bucket for each run of letters, and one for each kind of symbol after one; each once per document.
+
+    So neither a long document nor one that repeats itself outweighs others.
+    """
     words = ta.words(replace(block, data=_LETTERS[block.data]))
     ends = np.append(block.data, np.uint8(0x20))[words.ends]
     after = np.where(words.ends < len(block.data), ends, 0x20).astype(np.int64)
-    codes = np.stack([(words.hashes % np.uint64(BUCKETS - 256)).astype(np.int64), BUCKETS - 256 + after], 1).ravel()
-    return codes, words.first * 2
+    doc = np.repeat(np.arange(len(block)), np.diff(words.first)) * BUCKETS
+    found = np.unique(np.concatenate([doc + (words.hashes % np.uint64(BUCKETS - 256)).astype(np.int64), doc + BUCKETS - 256 + after]))
+    return found % BUCKETS, np.searchsorted(found, np.arange(len(block) + 1) * BUCKETS)
 
 
 @dataclass
 class DomainModel:
     domains: list[str]
-    weights: np.ndarray  # domains x buckets: log shares against the mean
+    weights: np.ndarray  # domains x buckets: log of the documents found against those expected
     prior: np.ndarray
 
     def posteriors(self, block: ta.Block) -> np.ndarray:
@@ -72,11 +76,13 @@ def train(labelled: DataFrame, most: int = MAX_LABELLED) -> DomainModel:
     rows = labelled_sample(labelled.where("label is not null and text is not null"), most)
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     domains, counts = as_matrix(feature_counts(rows, word_features, BUCKETS), BUCKETS)
-    overall = (counts.sum(0) + 0.1) / (counts.sum() + 0.1 * BUCKETS)
-    shares = (counts + SMOOTHING * 4096 * overall) / (counts.sum(1, keepdims=True) + SMOOTHING * 4096) if domains else counts
-    weights = np.log(shares / overall) if domains else counts
-    weights[np.abs(weights) < LEAST_WEIGHT] = 0
-    return DomainModel(domains, weights.astype(np.float32), np.log([sizes[d] / sum(sizes.values()) for d in domains]))
+    documents = np.array([sizes[d] for d in domains], float).reshape(-1, 1)
+    share = documents / max(1.0, documents.sum())
+    expected = share * counts.sum(0)
+    weights = np.log((counts + SMOOTHING) / (expected + SMOOTHING))
+    # Words that the labelled rows lack, or have too seldom, tell nothing.
+    weights[np.abs(counts - expected) < LEAST_EVIDENCE * np.sqrt(expected + 1)] = 0
+    return DomainModel(domains, weights.astype(np.float32), np.log(share.ravel()))
 
 
 def domain_shares(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text", carried: Sequence[str] = ()) -> DataFrame:
