@@ -33,7 +33,9 @@ LEAST_EVIDENCE = 4.0
 SHARPNESS = 4.0
 #: Share of each domain in the mixed tokens.
 TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
-TOLERANCE = 1e-3
+#: Share of the tokens by which a domain may miss its target. Clean documents have small shares in unwanted
+#: domains, and a closer fit would have to drop them.
+TOLERANCE = 2e-2
 MAX_STEPS = 12
 #: Rates this close to 1 count as 1 when documents are drawn.
 NEAR_ONE = 0.02
