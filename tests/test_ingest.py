@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from lakeform.jobs.ingest import ingest_once, ledger_status
-from lakeform.jobs.load import load_append
+from lakeform.jobs.load import load_append, load_each
 from lakeform.jobs.republish import republish_without_copies
 from lakeform.plans.catalog import contract_for
 from lakeform.sinks import staged
@@ -213,6 +213,25 @@ def test_a_stop_anywhere_neither_loses_nor_repeats_rows(spark, scratch, monkeypa
     assert sorted(r.ID_ROTA for r in read_lake(spark, f"{scratch}/lake", RUN, c).collect()) == ["R1", "R2", "R3"]
 
 
+def test_loads_of_many_files_read_the_ledger_once_for_all(spark, scratch, monkeypatch):
+    land, c, lake = f"{scratch}/landing", contract_for("ROUTES_SPTRANS"), f"{scratch}/lake"
+    keys = [f"sptrans/routes_{i}.txt" for i in range(6)]
+    for i, k in enumerate(keys):
+        write(f"{land}/{k}", ROUTES_HEADER + f"R{i},1,a,A,3,,\nR{i},1,a,A,3,,\n")
+    ledger, tables = Ledger(f"{scratch}/ledger"), PathTarget(f"{scratch}/tables")
+    load_append(spark, land, keys[:1], c, RUN, lake, tables, ledger, single_file=True)
+    reads, real = [], Ledger.read
+    monkeypatch.setattr(Ledger, "read", lambda self, spark: reads.append(1) or real(self, spark))
+    reports = load_each(spark, land, keys, c, RUN, lake, tables, ledger, 1)
+    assert len(reads) == 2
+    assert [r.loaded for r in reports] == [{k: 2} for k in keys]
+    load_each(spark, land, keys, c, RUN, lake, tables, ledger, 7)
+    want = sorted(f"R{i}" for i in range(6) for _ in range(2))
+    assert sorted(r.ID_ROTA for r in tables.read(spark, c.target).collect()) == want
+    rows = read_lake(spark, lake, RUN, c)
+    assert sorted(r.ID_ROTA for r in rows.collect()) == want and len(rows.inputFiles()) == 6
+
+
 def test_copies_are_taken_out_once(spark, scratch, monkeypatch):
     land, c, lake = landing(scratch), contract_for("ROUTES_SPTRANS"), f"{scratch}/lake"
     write(f"{land}/sptrans/routes_0.txt", open(f"{land}/sptrans/routes_1.txt", encoding="utf-8").read())
