@@ -145,14 +145,17 @@ def weather_hourly_filled(weather: DataFrame, measures: dict[str, str] = INTERPO
     stretches = span.select("*", F.explode(F.sequence(F.floor(F.col("lo") / STRETCH), F.floor(F.col("hi") / STRETCH))).alias("stretch"))
     first, last = F.greatest("lo", F.col("stretch") * STRETCH), F.least("hi", F.col("stretch") * STRETCH + STRETCH - 1)
     every = stretches.select("station", "stretch", F.explode(F.sequence(first, last)).alias("at")).join(hours, ["station", "at"], "left")
+    # An explicit number, since hours compress so well that years of them would be put into one task by their size.
+    every = every.repartition(int(weather.sparkSession.conf.get("spark.sql.shuffle.partitions")), "station", "stretch")
 
     def known(name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct("at", F.col(name).alias("value")))
 
-    inside = Window.partitionBy("station", "stretch").orderBy("at")
-    upto, onwards = inside.rowsBetween(Window.unboundedPreceding, 0), inside.rowsBetween(0, Window.unboundedFollowing)
+    # Both ways the frame only grows, so each hour is looked at once.
+    inside = Window.partitionBy("station", "stretch")
+    upto, back = [inside.orderBy(way).rowsBetween(Window.unboundedPreceding, 0) for way in (F.asc("at"), F.desc("at"))]
     near = every.select(
-        "*", *[F.last(known(n), True).over(upto).alias(f"{n}_before") for n in names], *[F.first(known(n), True).over(onwards).alias(f"{n}_after") for n in names]
+        "*", *[F.last(known(n), True).over(upto).alias(f"{n}_before") for n in names], *[F.last(known(n), True).over(back).alias(f"{n}_after") for n in names]
     )
     ends = every.groupBy("station", "stretch").agg(*[F.max(known(n)).alias(f"{n}_last") for n in names], *[F.min(known(n)).alias(f"{n}_first") for n in names])
     across = Window.partitionBy("station").orderBy("stretch")
