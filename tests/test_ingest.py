@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from lakeform.jobs import load
 from lakeform.jobs.ingest import ingest_once, ledger_status
 from lakeform.jobs.load import load_append, load_each
 from lakeform.jobs.republish import republish_without_copies
@@ -115,6 +116,45 @@ def test_table_failure_is_made_good_by_the_next_batch(spark, scratch):
     assert {r.status for r in ledger_status(ledger, lst).collect()} == {"loaded"}
 
 
+@pytest.mark.parametrize("reads_staged", [True, False])
+def test_the_lake_is_written_from_the_staged_rows_of_the_table(spark, scratch, monkeypatch, reads_staged):
+    land, c, seen = landing(scratch), contract_for("ROUTES_SPTRANS"), []
+    write(f"{land}/sptrans/routes_3.txt", ROUTES_HEADER + 'R4, 7 ,"",,3.9,é,\n')
+    lst = listing(spark, [(f"sptrans/routes_{i}.txt", 1, f"e{i}") for i in (1, 2, 3)])
+
+    class Watched(PathTarget):
+        def staged_rows(self, spark, staged, schema):
+            rows = super().staged_rows(spark, staged, schema)
+            seen.append((rows.count(), rows.storageLevel.useMemory))
+            return rows
+
+    monkeypatch.setattr(Watched, "reads_staged", reads_staged)
+    tables, ledger, lake = Watched(f"{scratch}/tables"), Ledger(f"{scratch}/ledger"), f"{scratch}/lake"
+    for batch in (0, 1):
+        ingest_once(spark, lst, land, lake, tables, ledger, RUN, batch)
+    assert seen == ([(4, False)] if reads_staged else [])
+    rows = sorted(map(tuple, tables.read(spark, c.target).collect()))
+    assert rows[3] == ("R4", 7, "", None, 3, "é", None, "15/03/2024")
+    # The lake's format reads an empty text back as NULL.
+    assert sorted(map(tuple, read_lake(spark, lake, RUN, c).collect())) == rows[:3] + [("R4", 7, None, *rows[3][3:])]
+
+
+def test_lake_failure_leaves_the_table_loaded_and_is_made_good_by_the_next_batch(spark, scratch, monkeypatch):
+    land, c, lake = landing(scratch), contract_for("ROUTES_SPTRANS"), f"{scratch}/lake"
+    lst, tables, ledger = listing(spark, [("sptrans/routes_1.txt", 1, "a")]), PathTarget(f"{scratch}/tables"), Ledger(f"{scratch}/ledger")
+
+    def unavailable(*args):
+        raise OSError("lake unavailable")
+
+    with monkeypatch.context() as m:
+        m.setattr(load, "write_lake", unavailable)
+        assert "lake unavailable" in ingest_once(spark, lst, land, lake, tables, ledger, RUN, 0).failed["sptrans/routes_1.txt"]
+    assert tables.read(spark, c.target).count() == 2
+    for batch in (1, 2):
+        ingest_once(spark, lst, land, lake, tables, ledger, RUN, batch)
+    assert tables.read(spark, c.target).count() == read_lake(spark, lake, RUN, c).count() == 2
+
+
 def test_invalid_snapshot_leaves_the_last_valid_one_and_loads_when_repaired(spark, scratch):
     land = landing(scratch)
     write(f"{land}/dimensoes/dm_turno_d.csv", "other;header\n1;x\n")
