@@ -139,6 +139,14 @@ def test_the_lake_is_written_from_the_staged_rows_of_the_table(spark, scratch, m
     assert sorted(map(tuple, read_lake(spark, lake, RUN, c).collect())) == rows[:3] + [("R4", 7, None, *rows[3][3:])]
 
 
+def test_keys_with_encoded_characters_keep_their_names(spark, scratch):
+    keys = [f"sptrans/routes{x}.txt" for x in ("_a", "+b", "%2B", " é", "%c+d")]
+    for k in keys:
+        write(f"{scratch}/landing/{k}", ROUTES_HEADER + "R1,1,a,A,3,,\n")
+    report = load_append(spark, f"{scratch}/landing", keys, contract_for("ROUTES_SPTRANS"), RUN, f"{scratch}/lake", PathTarget(f"{scratch}/tables"))
+    assert report.loaded == {k: 1 for k in keys}
+
+
 def test_lake_failure_leaves_the_table_loaded_and_is_made_good_by_the_next_batch(spark, scratch, monkeypatch):
     land, c, lake = landing(scratch), contract_for("ROUTES_SPTRANS"), f"{scratch}/lake"
     lst, tables, ledger = listing(spark, [("sptrans/routes_1.txt", 1, "a")]), PathTarget(f"{scratch}/tables"), Ledger(f"{scratch}/ledger")
