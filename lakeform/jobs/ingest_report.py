@@ -12,11 +12,9 @@ def target_totals(spark: SparkSession, ledger: Ledger, tables, targets: list[str
     """Per target reached: distinct keys loaded into it and rows now in its table."""
     led = ledger.read(spark).where((F.col("status") == "loaded") & F.col("target").isNotNull())
     files = led.groupBy("target").agg(F.count_distinct("object_key").alias("files"))
-    counts = []
-    for t in targets:
-        if tables.exists(spark, t):
-            counts.append((t, tables.read(spark, t).count()))
-    rows = spark.createDataFrame(counts, "target string, rows bigint")
-    return files.join(rows, "target", "left").select(
-        "target", "files", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    counts = {t: tables.read(spark, t).count() for t in targets if tables.exists(spark, t)}
+    # One number for each target: written into the plan, they need no join and no Python workers.
+    rows = F.lit(0)
+    for t, n in counts.items():
+        rows = F.when(F.col("target") == t, n).otherwise(rows)
+    return files.select("target", "files", rows.cast("bigint").alias("rows"))

@@ -7,6 +7,7 @@ import pytest
 
 from lakeform.jobs import load
 from lakeform.jobs.ingest import ingest_once, ledger_status
+from lakeform.jobs.ingest_report import target_totals
 from lakeform.jobs.load import load_append, load_each
 from lakeform.jobs.republish import republish_without_copies
 from lakeform.plans.catalog import contract_for
@@ -316,3 +317,14 @@ def test_a_compaction_can_stop_anywhere(spark, scratch):
     assert sorted(map(str, read().collect())) == want == sorted(map(str, opened.collect()))
     sizes = [os.path.getsize(f.removeprefix("file://")) for f in read().inputFiles()]
     assert len(sizes) == 4 and max(sizes) <= size // 3
+
+
+def test_totals_count_the_tables_without_python_workers(spark, scratch):
+    land, tables, ledger = landing(scratch), PathTarget(f"{scratch}/tables"), Ledger(f"{scratch}/ledger")
+    lst = listing(spark, [("sptrans/routes_1.txt", 1, "e1"), ("sptrans/routes_2.txt", 1, "e2"), ("dimensoes/dm_turno_b.csv", 1, "e3")])
+    ingest_once(spark, lst, land, f"{scratch}/lake", tables, ledger, RUN, 0)
+    totals = target_totals(spark, ledger, tables, ["ROUTES_SPTRANS", "DM_TURNO", "FIES"])
+    assert sorted(map(tuple, totals.collect())) == [("DM_TURNO", 1, 2), ("ROUTES_SPTRANS", 2, 3)]
+    # Rows made on the driver would come back through Python workers.
+    assert "ExistingRDD" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, target_totals(spark, ledger, tables, []).collect())) == [("DM_TURNO", 1, 0), ("ROUTES_SPTRANS", 2, 0)]
